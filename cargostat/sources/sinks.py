@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for written tables and streaming progress, shared by the cluster."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point RDD/DataFrame checkpoints at the shared root unless the cluster already set a folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/cargostat/checkpoints")
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, never-used folder under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/cargostat/{name}/run-{uuid.uuid4().hex}"
