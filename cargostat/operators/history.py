@@ -191,18 +191,34 @@ def order_first_reason(log: DataFrame) -> DataFrame:
             .agg(F.min_by("effective_reason", order).alias("order_first_reason")))
 
 
-def line_shortage_reasons(log: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per line: first UPDATE reason in the shortage list, and the cancelled-line variant."""
+def per_line_values(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per line, in one aggregation over the line-partitioned log (no shuffle):
+
+    original request (same on every event), the latest event's previous
+    quantity, the first UPDATE reason in each shortage list, and the last
+    UPDATE reason that is not NULL.
+    """
     reason = norm("reason_code")
     upd = F.col("event_kind") == UPDATE
     first_in = lambda codes: F.min_by(F.when(upd & reason.isin(*codes), reason),
                                       F.when(upd & reason.isin(*codes), line_order_struct()))
-    per_line = log.groupBy(KEY).agg(first_in(rules.shortage_reasons).alias("shortage_reason"),
-                                    first_in(rules.cancelled_shortage_reasons).alias("__cancelled_reason"))
+    has_reason = upd & F.col("reason_code").isNotNull()
+    return log.groupBy(KEY).agg(
+        F.max("original_request_ts").alias("original_request_ts"),
+        F.max_by("original_qty", "event_seq").alias("latest_original_qty"),
+        first_in(rules.shortage_reasons).alias("shortage_reason"),
+        first_in(rules.cancelled_shortage_reasons).alias("__cancelled_shortage"),
+        F.max_by(F.when(has_reason, reason), F.when(has_reason, line_order_struct())).alias("last_reason"),
+    )
+
+
+def line_shortage_reasons(log: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per line: first UPDATE reason in the shortage list, and the cancelled-line variant."""
     status = lines.select(KEY, is_cancelled("line_status", rules).alias("__cancelled"))
-    return per_line.join(status, KEY, "left").select(
+    return per_line_values(log, rules).join(status, KEY, "left").select(
         KEY, "shortage_reason",
-        F.when(F.coalesce("__cancelled", F.lit(False)), F.col("__cancelled_reason")).alias("cancelled_shortage_reason"))
+        F.when(F.coalesce("__cancelled", F.lit(False)), F.col("__cancelled_shortage"))
+        .alias("cancelled_shortage_reason"))
 
 
 def last_update_reason(log: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from cargostat.functions.columns import norm, promise_to_utc
 from cargostat.operators import history as H
 from cargostat.operators import service as S
 from cargostat.operators.lookups import assign_week, week_days
+from cargostat.sources.sinks import ensure_checkpoint_dir
 
 KEY = "fulfilment_line_id"
 
@@ -55,6 +56,17 @@ def change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULE
     return H.with_supplier_change(log)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize `df` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches: it is computed once,
+    and an executor lost later recomputes from the checkpoint, not from the
+    raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _override_customer(rules: Rules):
     return F.coalesce(norm("site_customer_name").startswith(rules.promise_override_customer_prefix), F.lit(False))
 
@@ -102,17 +114,19 @@ def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RU
 
 def line_service_frame(inp: ServiceInputs, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per line with every line-level service measure."""
-    latest = log.filter(F.col("latest_flag") == "Y").select(
-        KEY, "original_request_ts", F.col("original_qty").alias("latest_original_qty"))
-    reasons = H.line_shortage_reasons(log, inp.lines, rules).join(H.last_update_reason(log), KEY, "left")
+    from_log = H.per_line_values(log, rules)
     corrections = S.merge_arrival_corrections(inp.fixes)
     ctx = S.line_context(inp.lines, inp.sites, inp.plants, inp.products, inp.headers, corrections, rules)
-    base = ctx.join(latest, KEY).withColumns({
+    base = ctx.join(from_log, KEY).withColumns({
         "__override": _override_customer(rules),
         "__promise_utc": promise_to_utc("promise_ts", rules),
+        "cancelled_shortage_reason": F.when(F.coalesce(S.is_cancelled("line_status", rules), F.lit(False)),
+                                            F.col("__cancelled_shortage")),
     })
+    # The line base feeds the order aggregates, the key table and the measures.
+    base = checkpointed(base)
     ov = order_values(base, log, rules)
-    df = base.join(ov, KEY, "left").join(reasons, KEY, "left")
+    df = base.join(ov, KEY, "left")
     excused = F.coalesce(norm("order_first_reason").isin(*rules.promise_override_reasons), F.lit(False))
     df = df.withColumns({
         "final_promise_ts": F.when(F.col("__override"), F.when(excused, F.col("request_ts"))
@@ -161,6 +175,7 @@ LINE_COLUMNS = [
     "promise_year", "promise_week", "promise_week_label", "line_ordered_qty", "line_shipped_qty",
     "line_cancelled_qty", "line_ordered_bottles", "line_ordered_pack24", "line_ordered_pallets",
     "line_order_counter", "line_shipment_counter", "pack_factor", "latest_original_qty", "cancel_bucket",
+    "line_promise_ts", "feed_shipped_qty",
 ]
 
 EVENT_COLUMNS = [
@@ -177,10 +192,11 @@ def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_
     """(log, per-line measures, per-event metrics) over all or only reportable lines."""
     lines = S.filter_reportable_lines(inp.lines, inp.headers, rules) if reportable_only else inp.lines
     inp = ServiceInputs(lines, inp.history, inp.headers, inp.sites, inp.plants, inp.products, inp.fixes, inp.weeks)
-    log = change_log(lines, inp.history, rules)
+    # The log feeds the per-line values, the per-order reasons and the final join.
+    log = checkpointed(change_log(lines, inp.history, rules))
     per_line = line_service_frame(inp, log, rules).withColumns({
         "line_ordered_qty": F.col("ordered_qty"), "line_shipped_qty": F.col("shipped_qty"),
-        "line_cancelled_qty": F.col("cancelled_qty")})
+        "line_cancelled_qty": F.col("cancelled_qty"), "line_promise_ts": F.col("promise_ts")})
     narrow = per_line.select(KEY, *LINE_COLUMNS)
     metrics = log.select(*EVENT_COLUMNS).join(narrow, KEY)
     latest = F.col("latest_flag") == "Y"
