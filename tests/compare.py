@@ -29,7 +29,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        # Sums may add in a different order: compare to 7 significant digits, near-zero as zero.
+        return 0.0 if abs(v) < 1e-7 else float(f"{v:.7g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.12g}")
     if isinstance(v, int):
