@@ -3,7 +3,7 @@
 import pytest
 
 from cargostat.plans.sql import reference_sql
-from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.compare import duck, mismatches, rows_of_duck, rows_of_spark
 from tests.registry import query_functions
 
 SQL = reference_sql()
@@ -22,5 +22,5 @@ def test_matches_reference_sql(spark, sf001, con, name):
     df = FUNCS[name](spark, sf001)
     cols, expected = rows_of_duck(con, SQL[name])
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns]
-    got = rows_of_spark(df)
-    assert got == expected, diff(got, expected)
+    problem = mismatches(rows_of_spark(df), expected)
+    assert not problem, problem
