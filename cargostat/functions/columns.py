@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES, Rules
@@ -39,18 +39,40 @@ def starts_with_norm(c: str | Column, prefix: str) -> Column:
 
 # --- time ---------------------------------------------------------------
 
+def _session_zone_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "Z", "+00:00")
+
+
 def utc_to_zone(ts: str | Column, zone: str | Column) -> Column:
-    """A UTC wall clock rewritten as the wall clock of `zone` (zone-free in, zone-free out)."""
+    """A UTC wall clock rewritten as the wall clock of `zone` (zone-free in, zone-free out).
+
+    Under a UTC session zone, a zone-free value cast to a timestamp is that
+    same instant, so the cheaper from_utc_timestamp gives the same result as
+    convert_timezone (which resolves zone rules per row); other session zones
+    use convert_timezone.
+    """
     z = zone if isinstance(zone, Column) else F.lit(zone)
+    if _session_zone_is_utc():
+        return F.from_utc_timestamp(col(ts).cast("timestamp"), z).cast("timestamp_ntz")
     return F.convert_timezone(F.lit("UTC"), z, col(ts))
 
 
 def zone_to_utc(ts: str | Column, zone: str | Column) -> Column:
     """A wall clock of `zone` rewritten as the UTC wall clock."""
     z = zone if isinstance(zone, Column) else F.lit(zone)
+    if _session_zone_is_utc():
+        return F.to_utc_timestamp(col(ts).cast("timestamp"), z).cast("timestamp_ntz")
     return F.convert_timezone(z, F.lit("UTC"), col(ts))
 
 
+def zone_to_zone(ts: str | Column, source: Column, target: Column) -> Column:
+    """A wall clock of zone `source` rewritten as the wall clock of zone `target`."""
+    if _session_zone_is_utc():
+        return utc_to_zone(zone_to_utc(ts, source), target)
+    return F.convert_timezone(source, target, col(ts))
+
+
 def home_day(ts: str | Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Calendar day of a UTC wall clock as seen in the home zone."""
     return F.to_date(utc_to_zone(ts, rules.home_zone))

@@ -112,7 +112,7 @@ def with_line_windows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.first("request_ts").over(full).alias("__first_request"),
     )
     legacy = is_legacy(rules)
-    return out.select(
+    out = out.select(
         *[c for c in out.columns if not c.startswith("__")],
         F.when(F.col("event_seq") == F.col("__n"), "Y").otherwise("N").alias("latest_flag"),
         F.when(legacy, F.col("__next_request")).otherwise(F.col("__prev_request")).alias("neighbour_request_ts"),
@@ -120,6 +120,18 @@ def with_line_windows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.when(F.col("__n") == 1, F.col("__first_request")).otherwise(F.col("__second_request"))
         .alias("original_request_ts"),
     )
+    # Per-line values on every event, read in the same partition and order (no new shuffle or sort).
+    reason = norm("reason_code")
+    upd = F.col("event_kind") == UPDATE
+    first_listed = lambda codes: F.first(F.when(upd & reason.isin(*codes), reason), ignorenulls=True).over(full)
+    return out.select(
+        "*",
+        F.last("original_qty").over(full).alias("latest_original_qty"),
+        first_listed(rules.shortage_reasons).alias("line_shortage_reason"),
+        first_listed(rules.cancelled_shortage_reasons).alias("line_cancelled_shortage_reason"),
+        F.last(F.when(upd & F.col("reason_code").isNotNull(), reason), ignorenulls=True).over(full)
+        .alias("line_last_reason"),
+    )
 
 
 def with_change_from_to(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

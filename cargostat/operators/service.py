@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cargostat.config import DEFAULT_RULES, Rules
 from cargostat.functions.columns import (
     home_day, is_cancelled, norm, parse_decimal_attribute, parse_numeric_attribute, shift_to_row_zone,
-    usable_zone, utc_to_zone, next_business_day, yn,
+    usable_zone, utc_to_zone, next_business_day, yn, zone_to_zone,
 )
 from cargostat.operators.lookups import lookup
 
@@ -134,7 +134,7 @@ def pickup_local(rules: Rules = DEFAULT_RULES) -> Column:
     sentinel = lambda z: F.col(z).isNotNull() & F.col(z).isin(*rules.zone_sentinels)
     shift = (F.coalesce(F.col("site_country") == rules.us_country, F.lit(False))
              & ~sentinel("plant_time_zone") & ~sentinel("site_time_zone") & (pz != sz))
-    return F.when(shift, F.convert_timezone(pz, sz, F.col("pickup_appt_ts"))).otherwise(F.col("pickup_appt_ts"))
+    return F.when(shift, zone_to_zone("pickup_appt_ts", pz, sz)).otherwise(F.col("pickup_appt_ts"))
 
 
 def delivered_ts(rules: Rules = DEFAULT_RULES) -> Column:

@@ -18,7 +18,7 @@ from cargostat.functions.columns import month_start, norm
 from cargostat.operators import service as S
 from cargostat.operators.lookups import lookup
 from cargostat.plans.service_metrics import build_service_metrics as _build_metrics
-from cargostat.plans.service_metrics import inputs_from_tables
+from cargostat.plans.service_metrics import inputs_from_tables, service_frames
 from cargostat.sources.sinks import fresh_folder, overwrite_table, publish_view
 from cargostat.sources.tables import Tables
 
@@ -36,7 +36,9 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
 def build_service_metrics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the per-event service metrics of reportable lines (full overwrite) and read them back."""
     target = target or fresh_folder(spark, "service_metrics")
-    overwrite_table(_metrics(spark, folder), target)
+    log, _, metrics = service_frames(inputs_from_tables(Tables(spark, folder)), R, reportable_only=True)
+    overwrite_table(metrics, target)
+    log.unpersist()
     return spark.read.parquet(target)
 
 

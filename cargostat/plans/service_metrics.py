@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +115,10 @@ def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RU
 
 def line_service_frame(inp: ServiceInputs, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per line with every line-level service measure."""
-    from_log = H.per_line_values(log, rules)
+    from_log = log.filter(F.col("latest_flag") == "Y").select(
+        KEY, "original_request_ts", "latest_original_qty", F.col("line_shortage_reason").alias("shortage_reason"),
+        F.col("line_cancelled_shortage_reason").alias("__cancelled_shortage"),
+        F.col("line_last_reason").alias("last_reason"))
     corrections = S.merge_arrival_corrections(inp.fixes)
     ctx = S.line_context(inp.lines, inp.sites, inp.plants, inp.products, inp.headers, corrections, rules)
     base = ctx.join(from_log, KEY).withColumns({
@@ -123,7 +127,8 @@ def line_service_frame(inp: ServiceInputs, log: DataFrame, rules: Rules = DEFAUL
         "cancelled_shortage_reason": F.when(F.coalesce(S.is_cancelled("line_status", rules), F.lit(False)),
                                             F.col("__cancelled_shortage")),
     })
-    # The line base feeds the order aggregates, the key table and the measures.
+    # The line base feeds four order aggregates, the key table and the measures; materializing it
+    # once (lines-sized, not log-sized) keeps the plan from repeating the log under every branch.
     base = checkpointed(base)
     ov = order_values(base, log, rules)
     df = base.join(ov, KEY, "left")
@@ -192,8 +197,11 @@ def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_
     """(log, per-line measures, per-event metrics) over all or only reportable lines."""
     lines = S.filter_reportable_lines(inp.lines, inp.headers, rules) if reportable_only else inp.lines
     inp = ServiceInputs(lines, inp.history, inp.headers, inp.sites, inp.plants, inp.products, inp.fixes, inp.weeks)
-    # The log feeds the per-line values, the per-order reasons and the final join.
-    log = checkpointed(change_log(lines, inp.history, rules))
+    # The log feeds the per-line values, the per-order reasons and the final join. It is cached
+    # (spilling to disk) so its shuffle, sort and windows run once; the cached relation keeps its
+    # line partitioning, so the final join on the line key does not shuffle the log again. A lost
+    # executor's cached blocks are recomputed from lineage. Writers release it after writing.
+    log = change_log(lines, inp.history, rules).persist(StorageLevel.MEMORY_AND_DISK)
     per_line = line_service_frame(inp, log, rules).withColumns({
         "line_ordered_qty": F.col("ordered_qty"), "line_shipped_qty": F.col("shipped_qty"),
         "line_cancelled_qty": F.col("cancelled_qty"), "line_promise_ts": F.col("promise_ts")})

@@ -34,13 +34,23 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+_BOUND_CHECKS: dict[tuple, bool] = {}
+
+
+def bounded(spark: SparkSession, path: str, df: DataFrame, max_rows: int) -> bool:
+    """Row-bound check of a table, done once per Spark application and path."""
+    key = (spark.sparkContext.applicationId, path, max_rows)
+    if key not in _BOUND_CHECKS:
+        _BOUND_CHECKS[key] = within_rows(df, max_rows)
+    return _BOUND_CHECKS[key]
+
+
 class Tables:
     """Lazy access to the order, shipment and dimension tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._bounded: dict[str, bool] = {}
 
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.folder, name)
@@ -51,9 +61,8 @@ class Tables:
         limit = FIXED_SIZE_DIMENSIONS.get(name)
         if limit is None:
             return df
-        if name not in self._bounded:
-            self._bounded[name] = within_rows(df, limit)
-        return F.broadcast(df) if self._bounded[name] else df
+        ok = bounded(self.spark, table_path(self.folder, name), df, limit)
+        return F.broadcast(df) if ok else df
 
     @cached_property
     def order_headers(self) -> DataFrame:
