@@ -143,8 +143,9 @@ def approx_distinct_sites_per_week(spark: SparkSession, folder: str, lg_config_k
     Below a few hundred distinct values the sketch keeps exact coupons, so
     small counts come out exact.
     """
-    rows = _latest(spark, folder).filter(F.col("ship_to_site").isNotNull())
-    weeks = _latest(spark, folder).select("promise_year", "promise_week").distinct()
+    latest = _latest(spark, folder)
+    rows = latest.filter(F.col("ship_to_site").isNotNull())
+    weeks = latest.select("promise_year", "promise_week").distinct()
     est = rows.groupBy("promise_year", "promise_week").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ship_to_site", lg_config_k)).alias("sites_estimate"))
     return weeks.join(est, ["promise_year", "promise_week"], "left").select(

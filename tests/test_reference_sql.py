@@ -10,17 +10,24 @@ SQL = reference_sql()
 FUNCS = query_functions()
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    c = duck(sf001)
-    yield c
-    c.close()
+NAMES = sorted(n for n in SQL if n in FUNCS)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in SQL if n in FUNCS))
-def test_matches_reference_sql(spark, sf001, con, name):
-    df = FUNCS[name](spark, sf001)
+def _check(spark, folder, name):
+    con = duck(folder)
+    df = FUNCS[name](spark, folder)
     cols, expected = rows_of_duck(con, SQL[name])
+    con.close()
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns]
     problem = mismatches(rows_of_spark(df), expected)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf001, name):
+    _check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    _check(spark, odd, name)
