@@ -1,0 +1,135 @@
+"""General relational shapes used by warehouse jobs, as DataFrame functions.
+
+Each is a thin composition of built-in DataFrame operations, so Catalyst
+plans it like any other join, aggregate or projection.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cargostat.functions.columns import col
+
+
+def conform_schema(df: DataFrame, contract: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Select, rename, reorder and cast to an output contract {output: (source column, type)}.
+
+    A source column may feed several outputs; casting double to int truncates.
+    """
+    return df.select(*[F.col(src).cast(t).alias(out) for out, (src, t) in contract.items()])
+
+
+def add_placeholders(df: DataFrame, spec: Mapping[str, tuple[object, str]]) -> DataFrame:
+    """Typed constant columns {name: (value, type)} that later patches fill."""
+    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in spec.items()})
+
+
+def fill_defaults(*columns: str | Column, default=None) -> Column:
+    """First non-NULL of several columns, then a constant."""
+    parts = [col(c) for c in columns]
+    if default is not None:
+        parts.append(F.lit(default))
+    return F.coalesce(*parts)
+
+
+def decode_values(c: str | Column, mapping: Mapping, default=None) -> Column:
+    """Map values to results; a NULL key matches a NULL value. Results may be columns."""
+    src = col(c)
+    out = None
+    for k, v in mapping.items():
+        cond = src.isNull() if k is None else src.eqNullSafe(F.lit(k))
+        val = v if isinstance(v, Column) else F.lit(v)
+        out = F.when(cond, val) if out is None else out.when(cond, val)
+    dflt = default if isinstance(default, Column) else F.lit(default)
+    return dflt if out is None else out.otherwise(dflt)
+
+
+def split_code(c: str | Column, sep: str, part: int) -> Column:
+    """The `part`-th (1-based) piece of a delimited code, such as the week of 'year-week'."""
+    return F.split_part(col(c), F.lit(sep), F.lit(part))
+
+
+def composite_key(parts: Iterable[str | Column], sep: str = "~", nulls: str = "propagate",
+                  substitute: str = "") -> Column:
+    """Build a key under one of three NULL rules: propagate, substitute, or skip."""
+    cols = [col(p).cast("string") for p in parts]
+    if nulls == "propagate":
+        out = cols[0]
+        for p in cols[1:]:
+            out = F.concat(out, F.lit(sep), p)
+        return out
+    if nulls == "substitute":
+        return F.concat_ws(sep, *[F.coalesce(p, F.lit(substitute)) for p in cols])
+    if nulls == "skip":
+        return F.concat_ws(sep, *cols)
+    raise ValueError(f"unknown NULL rule {nulls!r}")
+
+
+def format_timestamp(c: str | Column, pattern: str = "dd-MMM-yyyy HH:mm:ss") -> Column:
+    """Render a timestamp (or timestamp text) with a pattern."""
+    return F.date_format(F.to_timestamp(col(c)), pattern)
+
+
+def lookup_filtered(df: DataFrame, dim: DataFrame, on: list[tuple[str, str]], where: Column | None,
+                    columns: Mapping[str, str]) -> DataFrame:
+    """Left join to the dimension rows that satisfy constant conditions; unmatched rows stay."""
+    right = dim if where is None else dim.filter(where)
+    right = right.select(*[F.col(r).alias(f"__k{i}") for i, (_, r) in enumerate(on)],
+                         *[F.col(c).alias(a) for c, a in columns.items()])
+    cond = None
+    for i, (lft, _) in enumerate(on):
+        c = df[lft] == right[f"__k{i}"]
+        cond = c if cond is None else cond & c
+    return df.join(right, cond, "left").drop(*[f"__k{i}" for i in range(len(on))])
+
+
+def join_on_normalized_text(df: DataFrame, dim: DataFrame, left: str, right: str,
+                            columns: Mapping[str, str]) -> DataFrame:
+    """Left join on text keys compared upper-cased with spaces removed."""
+    norm = lambda c: F.regexp_replace(F.upper(c), " ", "")
+    r = dim.select(norm(F.col(right)).alias("__nk"), *[F.col(c).alias(a) for c, a in columns.items()])
+    keyed = df.withColumn("__lk", norm(F.col(left)))
+    return keyed.join(r, keyed["__lk"] == r["__nk"], "left").drop("__lk", "__nk")
+
+
+def keep_known(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Semi join: keep rows whose key appears in `keys` (NULL keys never match)."""
+    return df.join(keys.select(on).distinct(), on, "left_semi")
+
+
+def flag_membership(df: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
+    """Existence flag (IN subquery) without filtering or repeating rows."""
+    m = members.select(F.col(on).alias("__m")).distinct().withColumn(flag, F.lit(True))
+    out = df.join(m, df[on] == m["__m"], "left").drop("__m")
+    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def lookup_single_value(df: DataFrame, dim: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """One value per key (the least), joined without ever multiplying rows."""
+    one = dim.groupBy(F.col(key).alias("__k")).agg(F.min(value).alias(out))
+    return df.join(one, df[key] == one["__k"], "left").drop("__k")
+
+
+def collapse_dimension(dim: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """One row per key; each column takes its own maximum (values may come from different rows)."""
+    return dim.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def top_one_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row per key in the given order (Spark plans it as a window group limit)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
+def union_order_keys(sources: Mapping[str, DataFrame], key: str = "order_number", as_of=None) -> DataFrame:
+    """Order numbers from several tables, tagged with their origin and a load date."""
+    day = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
+    parts = [df.select(F.col(key), F.lit(name).alias("origin"), day.alias("load_date"))
+             for name, df in sources.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
