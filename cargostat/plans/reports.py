@@ -143,13 +143,9 @@ def approx_distinct_sites_per_week(spark: SparkSession, folder: str, lg_config_k
     Below a few hundred distinct values the sketch keeps exact coupons, so
     small counts come out exact.
     """
-    latest = _latest(spark, folder)
-    rows = latest.filter(F.col("ship_to_site").isNotNull())
-    weeks = latest.select("promise_year", "promise_week").distinct()
-    est = rows.groupBy("promise_year", "promise_week").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("ship_to_site", lg_config_k)).alias("sites_estimate"))
-    return weeks.join(est, ["promise_year", "promise_week"], "left").select(
-        "promise_year", "promise_week", F.coalesce("sites_estimate", F.lit(0)).cast("bigint").alias("sites_estimate"))
+    # The sketch skips NULL sites, so a week whose sites are all NULL still gets its row (0).
+    return _latest(spark, folder).groupBy("promise_year", "promise_week").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("ship_to_site", lg_config_k)).cast("bigint").alias("sites_estimate"))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
