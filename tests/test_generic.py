@@ -1,0 +1,64 @@
+"""General relational helpers on small made-up tables."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from cargostat.operators import generic as G
+
+
+def test_conform_and_placeholders(spark):
+    df = spark.createDataFrame([(2.9, "a")], "q double, code string")
+    out = G.conform_schema(df, {"qty_int": ("q", "int"), "qty": ("q", "double"), "code": ("code", "string")})
+    out = G.add_placeholders(out, {"site_sk": (-2, "bigint"), "note": (None, "string")})
+    r = out.first()
+    assert (r["qty_int"], r["qty"], r["code"], r["site_sk"], r["note"]) == (2, 2.9, "a", -2, None)
+    assert out.schema["site_sk"].dataType.simpleString() == "bigint"
+
+
+def test_decode_and_defaults(spark):
+    df = spark.createDataFrame([("USD", None), (None, "X"), ("EUR", None)], "cur string, alt string")
+    out = df.select(G.decode_values("cur", {"USD": 1, None: 0}, default=-1).alias("d"),
+                    G.fill_defaults("alt", "cur", default="-").alias("f")).collect()
+    assert [(r["d"], r["f"]) for r in out] == [(1, "USD"), (0, "X"), (-1, "EUR")]
+
+
+def test_composite_keys_and_codes(spark):
+    df = spark.createDataFrame([("a", None, "2024-17")], "x string, y string, yw string")
+    r = df.select(G.composite_key(["x", "y"], nulls="propagate").alias("p"),
+                  G.composite_key(["x", "y"], nulls="substitute", substitute="0").alias("s"),
+                  G.composite_key(["x", "y"], nulls="skip").alias("k"),
+                  G.split_code("yw", "-", 2).alias("w")).first()
+    assert (r["p"], r["s"], r["k"], r["w"]) == (None, "a~0", "a", "17")
+
+
+def test_lookups_membership_and_single_values(spark):
+    facts = spark.createDataFrame([(1, "s1"), (2, "s2"), (3, None)], "id int, site string")
+    dim = spark.createDataFrame([("s1", "BILL", "R1"), ("s1", "SHIP", "R0"), ("s2", "SHIP", "R2")],
+                                "site string, use string, region string")
+    ship = G.lookup_filtered(facts, dim, [("site", "site")], F.col("use") == "SHIP", {"region": "region"})
+    assert sorted((r["id"], r["region"]) for r in ship.collect()) == [(1, "R0"), (2, "R2"), (3, None)]
+    single = G.lookup_single_value(facts, dim, "site", "region", "any_region")
+    assert sorted((r["id"], r["any_region"]) for r in single.collect()) == [(1, "R0"), (2, "R2"), (3, None)]
+    flagged = G.flag_membership(facts, dim.filter("use = 'BILL'"), "site", "billed")
+    assert sorted((r["id"], r["billed"]) for r in flagged.collect()) == [(1, True), (2, False), (3, False)]
+    assert sorted(r["id"] for r in G.keep_known(facts, dim, "site").collect()) == [1, 2]
+
+
+def test_collapse_top_one_and_union(spark):
+    dim = spark.createDataFrame([(1, "a", None), (1, None, "z"), (2, "b", "y")], "k int, x string, y string")
+    collapsed = sorted(tuple(r) for r in G.collapse_dimension(dim, ["k"], ["x", "y"]).collect())
+    assert collapsed == [(1, "a", "z"), (2, "b", "y")]
+    rows = spark.createDataFrame([(1, dt.datetime(2025, 1, 2), 7), (1, dt.datetime(2025, 1, 3), 5),
+                                  (1, dt.datetime(2025, 1, 3), 9)], "k int, t timestamp_ntz, id int")
+    top = G.top_one_per_key(rows, ["k"], [F.col("t").desc(), F.col("id").desc()]).first()
+    assert top["id"] == 9
+    keys = G.union_order_keys({"fact": rows.select(F.col("k").cast("string").alias("order_number")),
+                               "history": rows.select(F.lit("X").alias("order_number"))}, as_of="2025-01-01")
+    assert keys.count() == 6 and set(r["origin"] for r in keys.collect()) == {"fact", "history"}
+
+
+def test_normalized_text_join(spark):
+    df = spark.createDataFrame([("blue jay",)], "name string")
+    dim = spark.createDataFrame([("BLUEJAY", 5)], "code string, sk int")
+    assert G.join_on_normalized_text(df, dim, "name", "code", {"sk": "sk"}).first()["sk"] == 5
