@@ -72,8 +72,8 @@ class Rules:
     direct_store_flag: str = "Y"
     club_channel: str = "CLUB"
     drop_trailer_mode: str = "DROP TRAILER"
-    # The source's drop-trailer on-time rule never fires (it tests a value the
-    # flag never holds); switch it on to apply the apparent intent.
+    # Drop-trailer loads are judged like other delivered loads by default;
+    # switch this on to judge them on time when they arrive by the promise day.
     drop_trailer_rule: bool = False
 
     # Sales territory: ship-to sites booked under the plant's territory.

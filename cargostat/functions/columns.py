@@ -107,9 +107,12 @@ def next_business_day(ts: str | Column) -> Column:
     return F.to_timestamp_ntz(F.date_add(d, step))
 
 
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    """Signed number of calendar days between the date parts."""
-    return F.datediff(F.to_date(col(later)), F.to_date(col(earlier)))
+def days_between(later: str | Column, earlier: str | Column, zone: str | None = None) -> Column:
+    """Signed number of calendar days between the date parts, optionally after moving both into `zone`."""
+    a, b = col(later), col(earlier)
+    if zone is not None:
+        a, b = utc_to_zone(a, zone), utc_to_zone(b, zone)
+    return F.datediff(F.to_date(a), F.to_date(b))
 
 
 def date_key(ts: str | Column, null_as: int | None = -2) -> Column:

@@ -73,7 +73,7 @@ def prorate_columns() -> dict:
     for x in COST_COMPONENTS:
         out[f"alloc_invoiced_{x}"] = _amount(f"invoiced_{x}") * s
         out[f"alloc_estimated_{x}"] = _amount(f"estimated_{x}") * s
-    # Kept from the source: the invoiced redirect amount lacks the no-total branch.
+    # The invoiced redirect amount has no share for shipments without lines: it stays NULL there.
     out["alloc_invoiced_redirect"] = F.when(F.col("total_qty").isNotNull(), out["alloc_invoiced_redirect"])
     return out
 
@@ -103,7 +103,8 @@ def allocation_base(shipments: DataFrame, lines: DataFrame) -> DataFrame:
     """Expanded rows with the shipment's measures and cost amounts, its totals and the share."""
     measure_cols = [*PRORATED_MEASURES, "invoice_total",
                     *[f"{k}_{x}" for x in COST_COMPONENTS for k in ("invoiced", "estimated")],
-                    "ship_from_plant", "ship_to_site", "ship_ts", "carrier_name"]
+                    "ship_from_plant", "ship_to_site", "ship_ts", "carrier_name", "internal_org_code",
+                    "transport_mode"]
     expanded = expand_shipment_lines(shipments, lines, measure_cols)
     return expanded.join(shipment_totals(lines), "shipment_id", "left").withColumn("share", share())
 
@@ -129,3 +130,18 @@ def freight_allocation_check(base: DataFrame, tolerance: float = 1e-6) -> DataFr
         F.when(within(planned_gap, F.col("__planned")) & within(spend_gap, F.col("__basis")), "Y")
         .otherwise("N").alias("balanced_flag"),
     )
+
+
+def shipment_delivery_class(direct_store_flag: str = "Y", club_channel: str = "CLUB") -> Column:
+    """Destination class of a shipment row joined to its site (`site_direct_store_flag`, `site_channel`).
+
+    A shipment to one of the company's own organisations (a non-zero internal
+    organisation code) is 'OTHERS'; otherwise club or non-club direct store
+    delivery, or distribution centre.
+    """
+    internal = F.coalesce((F.col("internal_org_code").isNotNull()) & (F.trim("internal_org_code") != "0")
+                          & (F.trim("internal_org_code") != ""), F.lit(False))
+    dsd = F.coalesce(F.col("site_direct_store_flag") == direct_store_flag, F.lit(False))
+    club = F.coalesce(F.col("site_channel") == club_channel, F.lit(False))
+    return (F.when(internal, "OTHERS").when(dsd & club, "DSD CLUB").when(dsd, "DSD NON-CLUB")
+            .otherwise("DC"))

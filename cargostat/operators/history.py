@@ -60,22 +60,26 @@ def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAUL
         F.col("request_ts").alias("current_request_ts"),
         promise_to_utc("promise_ts", rules).alias("current_promise_ts"),
     )
+    # One scan and one shuffle of history: each row offers its candidate keys ("K" + line_key for
+    # legacy lines, "I" + line id for the others) and meets a single key table of the lines, so a
+    # NULL key matches nothing and a line is only ever matched by the key of its own source.
+    candidates = F.filter(F.array(F.concat(F.lit("K"), F.col("line_key")),
+                                  F.concat(F.lit("I"), F.col(KEY).cast("string"))), lambda k: k.isNotNull())
     h = history.select(
-        "history_id", F.col("source_id").alias("h_source_id"), F.col("line_key").alias("h_line_key"),
-        F.col(KEY).alias("h_line_id"), "event_ts", "request_ts", "promise_ts", "ordered_qty",
-        "reason_code", "user_name",
+        F.explode(candidates).alias("match_key"), "history_id", F.col("source_id").alias("h_source_id"),
+        "event_ts", "request_ts", "promise_ts", "ordered_qty", "reason_code", "user_name",
     )
-    legacy = base.filter(F.col("line_source_id") == rules.legacy_source_id)
-    current = base.filter(F.col("line_source_id") != rules.legacy_source_id)
-    by_key = h.join(legacy, h["h_line_key"] == legacy["line_key"])
-    by_id = h.join(current, h["h_line_id"] == current[KEY])
-    update_cols = [
+    legacy = F.col("line_source_id") == rules.legacy_source_id
+    keyed = base.filter(F.col("line_source_id").isNotNull()).withColumn(
+        "match_key", F.when(legacy, F.concat(F.lit("K"), F.col("line_key")))
+        .otherwise(F.concat(F.lit("I"), F.col(KEY).cast("string"))))
+    matched = h.join(keyed, "match_key")
+    updates = matched.select(
         KEY, "history_id", "line_key", "order_number", F.col("h_source_id").alias("source_id"),
         F.lit(UPDATE).alias("event_kind"), "event_ts", "request_ts", "promise_ts", "ordered_qty",
         "reason_code", "user_name", F.lit(1).alias("change_counter"), "line_source_id",
         "current_request_ts", "current_promise_ts",
-    ]
-    updates = by_key.select(*update_cols).unionByName(by_id.select(*update_cols))
+    )
     log = creates.unionByName(updates).repartition(KEY)
     # History rows sharing a history_id are exact copies: one change.
     return log.dropDuplicates([KEY, "history_id"])

@@ -102,3 +102,10 @@ def validate_order_lines(lines: DataFrame, sites: DataFrame, products: DataFrame
             F.lit(f"{name}_unknown").alias("rule"), F.col(code).alias("bad_value"))))
     failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return out.select("fulfilment_line_id", F.inline(failed))
+
+
+def join_order_hierarchy(headers: DataFrame, lines: DataFrame, submitted_flag: str = "Y") -> DataFrame:
+    """Order lines of submitted orders with their header's columns (prefixed `header_`)."""
+    h = headers.filter(F.col("submitted_flag") == submitted_flag)
+    h = h.select(*[F.col(c).alias(f"header_{c}") for c in h.columns])
+    return lines.join(h, lines["header_id"] == h["header_header_id"], "inner").drop("header_header_id")

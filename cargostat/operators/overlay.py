@@ -1,9 +1,10 @@
 """Overlaying late-arriving patch feeds on the order lines, column by column.
 
-The patch table holds eight feeds (patch_no 1-8), keyed by line_key. The
-patch table is hash-partitioned by line_key once; every feed is a filter of
-that one exchange, so Spark reads and shuffles the patches a single time and
-all eight left joins run on the same partitioning as the base.
+The patch table holds eight feeds (patch_no 1-8), keyed by line_key. Each
+feed's patch_no filter and its few columns are pushed into its own Parquet
+scan, so every patch row is shuffled once (with its feed) and the base is
+shuffled once by line_key; the eight left joins then all run on that one
+partitioning without further exchanges.
 """
 
 from __future__ import annotations
@@ -69,11 +70,10 @@ def overlay_patches(base: DataFrame, patches: DataFrame,
     No de-duplication: a base row meeting k rows of a feed is repeated k
     times; patch keys absent from the base add nothing.
     """
-    clustered = patches.repartition("line_key")
     df = base.alias("base")
     for feed, cols in sorted(feed_columns().items()):
         n = int(feed[1:])
-        right = clustered.filter(F.col("patch_no") == n).select(
+        right = patches.filter(F.col("patch_no") == n).select(
             F.col("line_key").alias(f"__{feed}_key"), *[F.col(c).alias(f"{feed}__{c}") for c in cols])
         df = df.join(right, F.col("base.line_key") == F.col(f"__{feed}_key"), "left").drop(f"__{feed}_key")
     out = []

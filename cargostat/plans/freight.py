@@ -81,9 +81,13 @@ def carrier_invoice_variance(spark: SparkSession, folder: str) -> DataFrame:
 def build_freight_allocation(spark: SparkSession, folder: str, target: str | None = None,
                              run_id: int | None = None) -> DataFrame:
     """The shipment-line fact with allocated costs and quantities, appended to `target`."""
-    base = _base(spark, folder)
+    t = Tables(spark, folder)
+    base = lookup(A.allocation_base(t.shipments, t.shipment_lines), t.customer_sites, "ship_to_site", "site_code",
+                  {"direct_store_flag": "site_direct_store_flag", "channel": "site_channel"})
     fact = base.select(
         *KEY, "delivery_id", "order_number", "stop_number", "pickup_appt_ts", "delivery_appt_ts", "share",
+        A.shipment_delivery_class().alias("delivery_class"),
+        F.when(norm("transport_mode") == "DROP TRAILER", "Y").otherwise("N").alias("drop_flag"),
         *[e.alias(n) for n, e in A.count_weights().items()],
         *[e.alias(n) for n, e in A.prorate_columns().items()],
         *[e.alias(n) for n, e in A.effective_cost_columns().items()],

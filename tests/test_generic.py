@@ -62,3 +62,23 @@ def test_normalized_text_join(spark):
     df = spark.createDataFrame([("blue jay",)], "name string")
     dim = spark.createDataFrame([("BLUEJAY", 5)], "code string, sk int")
     assert G.join_on_normalized_text(df, dim, "name", "code", {"sk": "sk"}).first()["sk"] == 5
+
+
+def test_order_hierarchy_keeps_submitted_orders(spark):
+    from cargostat.operators.lookups import join_order_hierarchy
+    from tests.rows import table
+    headers = table(spark, "order_headers", [{"header_id": 1, "submitted_flag": "Y", "order_type": "STANDARD"},
+                                             {"header_id": 2, "submitted_flag": "N"}])
+    lines = table(spark, "order_lines", [{"fulfilment_line_id": 10, "header_id": 1},
+                                         {"fulfilment_line_id": 11, "header_id": 2},
+                                         {"fulfilment_line_id": 12, "header_id": 3}])
+    out = join_order_hierarchy(headers, lines).collect()
+    assert [(r["fulfilment_line_id"], r["header_order_type"]) for r in out] == [(10, "STANDARD")]
+
+
+def test_days_between_in_a_zone(spark):
+    from cargostat.functions.columns import days_between
+    df = spark.createDataFrame([(dt.datetime(2025, 6, 11, 3), dt.datetime(2025, 6, 10, 20))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    r = df.select(days_between("a", "b").alias("utc"), days_between("a", "b", "America/Los_Angeles").alias("la")).first()
+    assert (r["utc"], r["la"]) == (1, 0)
