@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,14 +214,17 @@ def late_delivery_risk(spark: SparkSession, folder: str, cutoff: _dt.datetime =
     from pyspark.ml.functions import vector_to_array
 
     feats = risk_features(_latest(spark, folder).filter(F.col("ship_confirm_ts").isNotNull()))
-    feats = feats.withColumn("label", (F.col("on_time_status") == R.late_label).cast("double"))
+    # One narrow row per shipped line, read by every fitting pass and by scoring: cache it once
+    # instead of recomputing the service metrics for each pass.
+    feats = feats.withColumn("label", (F.col("on_time_status") == R.late_label).cast("double")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     num = [c for c in feats.columns if c.startswith("f_")]
     cat = [c for c in feats.columns if c.startswith("c_")]
     stages = [StringIndexer(inputCols=cat, outputCols=[f"{c}_i" for c in cat], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cat], outputCols=[f"{c}_v" for c in cat],
                             handleInvalid="keep"),
               VectorAssembler(inputCols=num + [f"{c}_v" for c in cat], outputCol="features"),
-              LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0)]
+              LogisticRegression(maxIter=30, regParam=0.001, elasticNetParam=0.0)]
     t = F.lit(cutoff).cast("timestamp_ntz")
     train = feats.filter(F.col("ship_confirm_ts") < t)
     score = feats.filter(F.col("ship_confirm_ts") >= t)
