@@ -176,8 +176,9 @@ def on_time_status(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def days_after_commit(rules: Rules = DEFAULT_RULES) -> Column:
+    """Home-zone days from the committed date to the delivery; a missing side counts as 0."""
     d = F.datediff(home_day("delivered_ts", rules), home_day("committed_ts", rules))
-    return F.when(F.col("delivered_ts").isNotNull(), F.coalesce(d, F.lit(0)))
+    return F.coalesce(d, F.lit(0))
 
 
 def want_date_status(rules: Rules = DEFAULT_RULES) -> Column:
@@ -276,7 +277,7 @@ def cancel_bucket_columns(rules: Rules = DEFAULT_RULES) -> dict:
     cancelled = F.coalesce(is_cancelled("line_status", rules), F.lit(True))
     reason = F.col("last_reason")
     return {
-        "cancel_reason": F.when(cancelled, reason),
+        "cancel_reason": reason,
         "cancel_bucket": F.when(~cancelled, F.lit(None).cast("string"))
         .when(reason.startswith(rules.supplier_reason_prefix), "SUPPLIER")
         .when(reason.startswith(rules.customer_reason_prefix), "CUSTOMER")

@@ -139,8 +139,7 @@ WITH lines AS (
   FROM l2
 ), l4 AS (
   SELECT *,
-    CASE WHEN delivered_ts IS NOT NULL
-         THEN coalesce(date_diff('day', CAST(timezone('America/Los_Angeles', timezone('UTC', committed_ts)) AS DATE), CAST(timezone('America/Los_Angeles', timezone('UTC', delivered_ts)) AS DATE)), 0) END AS days_after_commit
+    (coalesce(date_diff('day', CAST(timezone('America/Los_Angeles', timezone('UTC', committed_ts)) AS DATE), CAST(timezone('America/Los_Angeles', timezone('UTC', delivered_ts)) AS DATE)), 0)) AS days_after_commit
   FROM l3
 ), l5 AS (
   SELECT *,
