@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cargostat.operators import history as H
 from tests.rows import table, ts

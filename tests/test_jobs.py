@@ -1,16 +1,16 @@
 """Jobs with side effects: correction merge, history ingest, order-line upsert, and invariants."""
 
-import datetime as dt
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from cargostat.operators import service as S
-from cargostat.plans import change_log, freight, order_line_fact, reports, service_rules
-from cargostat.plans.order_line_fact import SchemaMismatch, read_declared, HISTORY_SCHEMA, split_history
+from cargostat.plans import change_log, freight, service_rules
+from cargostat.operators.overlay import overlay_patches
+from cargostat.plans.order_line_fact import (
+    HISTORY_SCHEMA, SchemaMismatch, read_declared, read_upserted, split_history, upsert_order_line_fact,
+)
 from cargostat.sources.tables import Tables
-from tests.rows import table
+from tests.compare import mismatches
 
 
 def test_corrections_merge_in_any_order_and_batches(spark, sf001):
@@ -82,3 +82,18 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert before == after
+
+
+def test_upsert_after_two_runs_equals_a_full_build(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    cut = F.lit("2025-03-31 00:00:00").cast("timestamp_ntz")
+    table = str(tmp_path / "fact")
+    early_lines = t.order_lines.filter(F.col("updated_ts").isNull() | (F.col("updated_ts") <= cut))
+    upsert_order_line_fact(spark, early_lines, t.line_patches.filter(F.col("patched_ts") <= cut), table)
+    upsert_order_line_fact(spark, t.order_lines, t.line_patches, table)
+    # A rerun with nothing new changes nothing.
+    upsert_order_line_fact(spark, t.order_lines, t.line_patches, table)
+    got = [tuple(r) for r in read_upserted(spark, table).collect()]
+    full = [tuple(r) for r in overlay_patches(t.order_lines, t.line_patches).collect()]
+    problem = mismatches(got, full)
+    assert not problem, problem
