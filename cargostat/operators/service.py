@@ -74,8 +74,7 @@ def line_context(lines: DataFrame, sites: DataFrame | None = None, plants: DataF
         df = lookup(df, products, "item_code", "item_code",
                     {c: f"item_{c}" for c in ITEM_COLUMNS} | {"item_code": "item_found"})
     if headers is not None:
-        df = lookup(df, headers, "header_id", "header_id",
-                    {c: f"header_{c}" for c in HEADER_COLUMNS} | {"header_id": "header_found"})
+        df = with_header_columns(df, headers)
     if corrections is not None:
         df = lookup(df, corrections, "delivery_id", "delivery_id", {"arrival_ts": "fix_arrival_ts"})
     return df
@@ -252,14 +251,23 @@ def lead_time_compliance_columns(rules: Rules = DEFAULT_RULES) -> dict:
     }
 
 
+def reportable_condition(rules: Rules = DEFAULT_RULES, status: str = "header_status",
+                         order_type: str = "header_order_type") -> Column:
+    """Booked, not a return, header not merely entered, listed order type; NULL anywhere fails."""
+    return ((F.col("booked_flag") == "Y") & (F.col("line_category") != "RETURN")
+            & (F.col(status) != rules.entered_status) & F.col(order_type).isin(*rules.reportable_order_types))
+
+
+def with_header_columns(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
+    """The line with its header's attributes as `header_*` columns (one join for every rule that needs them)."""
+    return lookup(lines, headers, "header_id", "header_id",
+                  {c: f"header_{c}" for c in HEADER_COLUMNS} | {"header_id": "header_found"}, how=how)
+
+
 def filter_reportable_lines(lines: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lines that service reporting counts: booked, not returns, header not merely entered, listed order type."""
-    h = headers.select(F.col("header_id").alias("__hid"), F.col("status").alias("__hstatus"),
-                       F.col("order_type").alias("__htype"))
-    joined = lines.join(h, lines["header_id"] == h["__hid"], "inner")
-    keep = ((F.col("booked_flag") == "Y") & (F.col("line_category") != "RETURN")
-            & (F.col("__hstatus") != rules.entered_status) & F.col("__htype").isin(*rules.reportable_order_types))
-    return joined.filter(keep).drop("__hid", "__hstatus", "__htype")
+    joined = with_header_columns(lines, headers, how="inner")
+    return joined.filter(reportable_condition(rules)).select(*lines.columns)
 
 
 def cancellation_columns(rules: Rules = DEFAULT_RULES) -> dict:

@@ -195,8 +195,11 @@ EVENT_COLUMNS = [
 
 def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_only: bool = True):
     """(log, per-line measures, per-event metrics) over all or only reportable lines."""
-    lines = S.filter_reportable_lines(inp.lines, inp.headers, rules) if reportable_only else inp.lines
-    inp = ServiceInputs(lines, inp.history, inp.headers, inp.sites, inp.plants, inp.products, inp.fixes, inp.weeks)
+    # Headers are joined once; their columns ride along for the reportable test and the rules.
+    lines = S.with_header_columns(inp.lines, inp.headers, how="inner" if reportable_only else "left")
+    if reportable_only:
+        lines = lines.filter(S.reportable_condition(rules))
+    inp = ServiceInputs(lines, inp.history, None, inp.sites, inp.plants, inp.products, inp.fixes, inp.weeks)
     # The log feeds the per-line values, the per-order reasons and the final join. It is cached
     # (spilling to disk) so its shuffle, sort and windows run once; the cached relation keeps its
     # line partitioning, so the final join on the line key does not shuffle the log again. A lost
