@@ -6,6 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
@@ -73,6 +74,12 @@ def zone_to_zone(ts: str | Column, source: Column, target: Column) -> Column:
     return F.convert_timezone(source, target, col(ts))
 
 
+def wall_clock(value) -> Column:
+    """A zone-free timestamp literal from a datetime or text, independent of any process or session zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def home_day(ts: str | Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Calendar day of a UTC wall clock as seen in the home zone."""
     return F.to_date(utc_to_zone(ts, rules.home_zone))

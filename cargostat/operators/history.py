@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES, Rules
-from cargostat.functions.columns import home_day, is_cancelled, norm, promise_to_utc
+from cargostat.functions.columns import home_day, is_cancelled, norm, promise_to_utc, wall_clock
 
 KEY = "fulfilment_line_id"
 CREATE, UPDATE = "CREATE", "UPDATE"
@@ -246,7 +246,7 @@ def last_update_reason(log: DataFrame) -> DataFrame:
 
 def line_state_as_of(log: DataFrame, as_of) -> DataFrame:
     """Each line's request, promise and quantity as of its last event at or before `as_of`."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
     state = F.max_by(F.struct("event_ts", "request_ts", "promise_ts", "ordered_qty"), line_order_struct())
     return (log.filter(F.col("event_ts") <= t).groupBy(KEY).agg(state.alias("s"))
             .select(KEY, F.col("s.event_ts").alias("state_ts"), F.col("s.request_ts").alias("request_ts"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES, Rules
 from cargostat.functions.columns import (
-    crc32_key, date_key, is_cancelled, join_key, norm, parse_whole_number, time_key, yn,
+    crc32_key, date_key, is_cancelled, join_key, norm, parse_whole_number, time_key, wall_clock, yn,
 )
 from cargostat.operators.lookups import lookup
 
@@ -83,7 +83,7 @@ def summarize_active_holds(lines: DataFrame, holds: DataFrame,
     the lines, so an order with many lines never multiplies hold rows.
     """
     as_of = as_of or DEFAULT_RULES.holds_as_of
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
     active = holds.filter((F.col("hold_start_ts").isNull() | (F.col("hold_start_ts") <= t))
                           & (F.col("hold_end_ts").isNull() | (F.col("hold_end_ts") >= t)))
     order_wide = (active.filter(F.col(KEY).isNull()).groupBy("header_id")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES as R
-from cargostat.functions.columns import month_start, norm
+from cargostat.functions.columns import month_start, norm, wall_clock
 from cargostat.operators import service as S
 from cargostat.operators.lookups import lookup
 from cargostat.plans.service_metrics import build_service_metrics as _build_metrics
@@ -225,7 +225,7 @@ def late_delivery_risk(spark: SparkSession, folder: str, cutoff: _dt.datetime =
                             handleInvalid="keep"),
               VectorAssembler(inputCols=num + [f"{c}_v" for c in cat], outputCol="features"),
               LogisticRegression(maxIter=30, regParam=0.001, elasticNetParam=0.0)]
-    t = F.lit(cutoff).cast("timestamp_ntz")
+    t = wall_clock(cutoff)
     train = feats.filter(F.col("ship_confirm_ts") < t)
     score = feats.filter(F.col("ship_confirm_ts") >= t)
     model = Pipeline(stages=stages).fit(train)

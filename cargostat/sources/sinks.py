@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargostat.functions.columns import wall_clock
+
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for written tables and streaming progress, shared by the cluster."""
@@ -57,7 +59,7 @@ def publish_view(df: DataFrame, name: str, columns: dict[str, str]) -> DataFrame
 def add_audit_columns(df: DataFrame, run_ts=None, source_id: int | None = None,
                       run_id: int | None = None) -> DataFrame:
     """Run id (run time as a yyyyMMddHHmmss bigint unless given), deleted flag and load times."""
-    ts = F.lit(run_ts).cast("timestamp_ntz") if run_ts is not None else F.localtimestamp()
+    ts = wall_clock(run_ts) if run_ts is not None else F.localtimestamp()
     rid = F.lit(run_id).cast("bigint") if run_id is not None else F.date_format(ts, "yyyyMMddHHmmss").cast("bigint")
     out = df.withColumns({"run_id": rid, "deleted_flag": F.lit("N"), "loaded_ts": ts})
     if source_id is not None:

@@ -92,3 +92,24 @@ def test_pickup_needs_trimmed_upper_names(spark):
     simple = [r[0] for r in df.select(S.is_pickup(R, with_pairs=False)).collect()]
     assert got == [True, True, False, True]
     assert simple == [True, False, False, True]
+
+
+def test_wall_clocks_do_not_depend_on_the_session_zone(spark):
+    from cargostat.functions.columns import home_day, utc_to_zone, wall_clock, zone_to_utc
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 9, 30),)], "ts timestamp_ntz")
+
+    def shifted():
+        return df.select(wall_clock(dt.datetime(2025, 12, 31)).alias("w"),
+                         utc_to_zone("ts", "America/Los_Angeles").alias("la"),
+                         zone_to_utc("ts", "America/Los_Angeles").alias("utc"),
+                         home_day("ts").alias("d")).first()
+
+    utc = shifted()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = shifted()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
+    assert utc["w"] == dt.datetime(2025, 12, 31) and utc["la"] == dt.datetime(2025, 3, 9, 1, 30)
+    assert utc["utc"] == dt.datetime(2025, 3, 9, 16, 30) and utc["d"] == dt.date(2025, 3, 9)
