@@ -237,13 +237,6 @@ def line_shortage_reasons(log: DataFrame, lines: DataFrame, rules: Rules = DEFAU
         .alias("cancelled_shortage_reason"))
 
 
-def last_update_reason(log: DataFrame) -> DataFrame:
-    """Per line: normalized reason of its last UPDATE event that has a reason."""
-    has = (F.col("event_kind") == UPDATE) & F.col("reason_code").isNotNull()
-    return (log.filter(has).groupBy(KEY)
-            .agg(F.max_by(norm("reason_code"), line_order_struct()).alias("last_reason")))
-
-
 def line_state_as_of(log: DataFrame, as_of) -> DataFrame:
     """Each line's request, promise and quantity as of its last event at or before `as_of`."""
     t = wall_clock(as_of)
