@@ -13,21 +13,22 @@ from cargostat.llm.frames import components, keep_result, read
 from cargostat.llm.words import WordHasher, mix, shingles
 
 WORDS = 5
-BINS = 128
-BAND = 4
-#: Differing sketch bits of a pair at a similarity of 0.75: 16 of 128 expected, over 42 about once in 10^11 pairs.
-MOST_BITS = 42
-
-_RANKS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1).astype(np.uint8)
-_FLOORS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
+BINS = 512
+BANDS, BAND = 32, 4
+#: Sketch bits that may differ, one for each bin: a pair at a similarity of 0.75 differs in 64, with a deviation of 7.5.
+MOST_BITS = 105
+SKETCH = [f"bits{i}" for i in range(BINS // 64)]
+
+_RANKS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1).astype(np.uint16)
+_FLOORS = np.arange(BINS, dtype=np.uint64) << np.uint64(55)
 _SALT = mix(np.arange(1, BINS + 1, dtype=np.uint64))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """Smallest hash of each of 128 ranges; an empty range borrows from the first filled one in its own random order."""
+    """Smallest hash of each of 512 ranges; an empty range borrows from the first filled one in its own random order."""
     at = np.minimum(np.searchsorted(hashes, _FLOORS), len(hashes) - 1)
     out = hashes[at]
-    filled = (out >> np.uint64(57)) == np.arange(BINS, dtype=np.uint64)
+    filled = (out >> np.uint64(55)) == np.arange(BINS, dtype=np.uint64)
     if not filled.all():
         full = np.flatnonzero(filled)
         out[~filled] = out[full[_RANKS[~filled][:, full].argmin(axis=1)]]
@@ -42,7 +43,7 @@ def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set size, set hash, 128 sketch bits and one key for each band."""
+    """Set size, set hash, sketch bits and one key for each band."""
     for batch in batches:
         size, whole, rows = [], [], []
         for s in _sets(batch["text"]):
@@ -53,12 +54,12 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         sig = np.array(rows)
         bits = np.packbits((mix(sig ^ _SALT) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
-        keys = _SALT[:BINS // BAND] + np.zeros((len(sig), 1), np.uint64)
+        keys = _SALT[:BANDS] + np.zeros((len(sig), 1), np.uint64)
         for k in range(BAND):
-            keys = mix(keys + sig[:, k::BAND])
+            keys = mix(keys + sig[:, k * BANDS:(k + 1) * BANDS])
         whole = np.array(whole, np.uint64).view(np.int64)
         yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n": np.array(size, np.int64), "set1": whole[:, 0],
-                            "set2": whole[:, 1], "bits1": bits[:, 0], "bits2": bits[:, 1], "keys": list(keys.view(np.int64))})
+                            "set2": whole[:, 1], "keys": list(keys.view(np.int64))} | dict(zip(SKETCH, bits.T, strict=True)))
 
 
 def _similar(percent: int):
@@ -81,27 +82,29 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Takes doc_id and text; other columns are ignored. Returns doc_id, n_shingles, component_id (the
     smallest doc_id of the group) and kept (this document stands for its group). Equal sets are one
-    vertex. Every bucket first links its members to one centre only; pairs apart from the centre are
-    tried only where those links left a bucket in several groups, so a group of n near copies costs
-    about n comparisons. A text without words is linked with nothing; a row without doc_id stays
+    vertex. Every bucket first links its members to one centre only, the member that shares buckets
+    with most others; pairs apart from the centre are tried only for members that those links left outside
+    the centre's group, so a group of n near copies costs about n comparisons. A text without words is linked with nothing; a row without doc_id stays
     alone, with component_id null and kept true. Repeated doc_ids are one document of several texts.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = keep_result(docs.mapInPandas(
-        _sketch, "doc_id long, n long, set1 long, set2 long, bits1 long, bits2 long, keys array<long>"))
+        _sketch, "doc_id long, n long, set1 long, set2 long, keys array<long>, " + ", ".join(f"{b} long" for b in SKETCH)))
     some = rows.where("n > 0 and doc_id is not null")
-    sets = some.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "n", "bits1", "bits2", "keys")).alias("r")).select(
-        "set1", "set2", F.col("r.doc_id").alias("id"), "r.n", "r.bits1", "r.bits2", "r.keys")
+    sets = some.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "n", "keys", *SKETCH)).alias("r")).select(
+        "set1", "set2", F.col("r.doc_id").alias("id"), "r.n", "r.keys", *[f"r.{b}" for b in SKETCH])
     sets = keep_result(sets)
 
-    member = F.struct("id", "n", "bits1", "bits2")
-    banded = sets.select(F.explode("keys").alias("key"), member.alias("m"))
-    centres = banded.groupBy("key").agg(F.min("m").alias("c"), F.count("*").alias("size")).where("size > 1")
-    shared = keep_result(banded.join(centres.select("key", "c"), "key"))
+    banded = sets.select(F.explode("keys").alias("key"), "id")
+    crowded = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    banded = keep_result(banded.join(crowded, "key"))
+    company = banded.groupBy("id").agg(F.sum("size").alias("company"))
+    members = sets.join(company, "id").select("id", F.struct(F.col("company"), (-F.col("id")).alias("first"), "id", "n", *SKETCH).alias("m"))
+    banded = banded.select("key", "id").join(members, "id").select("key", "m")
+    shared = keep_result(banded.join(banded.groupBy("key").agg(F.max("m").alias("c")), "key"))
 
     def plausible(x: str, y: str):
-        differ = F.bit_count(F.col(f"{x}.bits1").bitwiseXOR(F.col(f"{y}.bits1"))) + F.bit_count(
-            F.col(f"{x}.bits2").bitwiseXOR(F.col(f"{y}.bits2")))
+        differ = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in SKETCH), F.lit(0))
         return (differ <= MOST_BITS) & (100 * F.least(f"{x}.n", f"{y}.n") >= percent * F.greatest(f"{x}.n", f"{y}.n"))
 
     texts = keep_result(docs.join(shared.select(F.col("m.id").alias("doc_id")).distinct(), "doc_id")
@@ -115,13 +118,16 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     stars = confirmed(shared.where("m.id <> c.id").where(plausible("m", "c")).select(F.col("c.id").alias("a"), F.col("m.id").alias("b")))
     found = components(stars)
-    grouped = shared.join(found.select(F.col("id").alias("of"), "component"), F.col("m.id") == F.col("of"), "left").select(
-        "key", "m", F.coalesce("component", "m.id").alias("g"))
-    mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
-    grouped = keep_result(grouped.join(mixed, "key"))
-    across = grouped.select("key", F.col("m").alias("x"), F.col("g").alias("gx")).join(
-        grouped.select("key", F.col("m").alias("y"), F.col("g").alias("gy")), "key").where("gx < gy").where(plausible("x", "y"))
-    links = stars.union(confirmed(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))))
+    around = shared.select(F.col("c.id").alias("hub"), "m").distinct()
+    around = keep_result(around.join(found.select(F.col("id").alias("of"), "component"), F.col("m.id") == F.col("of"), "left").select(
+        "hub", "m", F.coalesce("component", "m.id").alias("g")))
+    own = around.where("m.id = hub").select("hub", F.col("g").alias("own"))
+    around = around.join(own, "hub")
+    outside = around.where("g <> own").select("hub", F.col("m").alias("x"), F.col("g").alias("gx"))
+    across = outside.join(around.select("hub", F.col("m").alias("y"), F.col("g").alias("gy"), "own"), "hub").where(
+        "gx <> gy and x.id <> y.id and y.id <> hub and (gy = own or gx < gy)").where(plausible("x", "y"))
+    across = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    links = stars.union(confirmed(across))
 
     classes = sets.join(components(links), "id", "left").select(
         "set1", "set2", F.coalesce("component", "id").alias("component_id"))
