@@ -113,12 +113,14 @@ def _features(text: str) -> set[tuple[str, bool]]:
 
 def learn_grammar(rows: Sequence[tuple[str, int]]) -> Grammar:
     """Stems that cover the toxic texts and hardly occur in clean ones, the one that covers most first; then the clause classes."""
-    toxic = [_features(t) for t in dict.fromkeys(t for t, y in rows if y)]
+    toxic = list(dict.fromkeys(t for t, y in rows if y))
+    shared = Counter(hash(f) for t in toxic for f in _features(t))
+    shared = {f for f, n in shared.items() if n >= LEAST_SUPPORT}
     support: dict[tuple[str, bool], set[int]] = defaultdict(set)
-    for i, features in enumerate(toxic):
-        for f in features:
-            support[f].add(i)
-    support = {f: docs for f, docs in support.items() if len(docs) >= LEAST_SUPPORT}
+    for i, text in enumerate(toxic):
+        for f in _features(text):
+            if hash(f) in shared:
+                support[f].add(i)
     clean = Counter(f for t, y in rows if not y for f in _features(t) if f in support)
     support = {f: docs for f, docs in support.items() if clean[f] <= CLEAN_SHARE * len(docs)}
     grammar, all_of = Grammar(), {f: len(docs) for f, docs in support.items()}
