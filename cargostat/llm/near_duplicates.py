@@ -64,16 +64,16 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _similar(percent: int):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keeps the pairs whose full shingle sets are similar enough."""
+        """Shingles that two texts share, and whether their full sets are similar enough."""
         for batch in batches:
-            held = np.zeros(len(batch), bool)
+            shared, held = np.zeros(len(batch), np.int64), np.zeros(len(batch), bool)
             last, left = None, None
             for i, (one, other, right) in enumerate(zip(batch["a_text"], batch["b_text"], _sets(batch["b_text"]), strict=True)):
                 if one != last:
                     last, left = one, next(_sets(pd.Series([one])))
                 both = len(np.intersect1d(left, right, assume_unique=True))
-                held[i] = 100 * both >= percent * (len(left) + len(right) - both)
-            yield batch.loc[held, ["a", "b"]]
+                shared[i], held[i] = both, 100 * both >= percent * (len(left) + len(right) - both)
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "shared": shared, "held": held})
     return check
 
 
@@ -110,24 +110,28 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = keep_result(docs.join(shared.select(F.col("m.id").alias("doc_id")).distinct(), "doc_id")
                         .select(F.col("doc_id").alias("id"), "text"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         """a: the side many pairs may share."""
         named = pairs.distinct().join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b").join(
             texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
-        return keep_result(named.select("a", "b", "a_text", "b_text").mapInPandas(_similar(percent), "a long, b long"))
+        return keep_result(named.select("a", "b", "a_text", "b_text").mapInPandas(_similar(percent), "a long, b long, shared long, held boolean"))
 
-    stars = confirmed(shared.where("m.id <> c.id").where(plausible("m", "c")).select(F.col("c.id").alias("a"), F.col("m.id").alias("b")))
-    found = components(stars)
-    around = shared.select(F.col("c.id").alias("hub"), "m").distinct()
+    stars = compared(shared.where("m.id <> c.id").where(plausible("m", "c")).select(F.col("c.id").alias("a"), F.col("m.id").alias("b")))
+    found = components(stars.where("held"))
+    around = shared.select(F.col("c.id").alias("hub"), F.col("m.id").alias("near"), "m").distinct().join(
+        stars.select(F.col("a").alias("hub"), F.col("b").alias("near"), F.col("shared").alias("inside")), ["hub", "near"], "left")
     around = keep_result(around.join(found.select(F.col("id").alias("of"), "component"), F.col("m.id") == F.col("of"), "left").select(
-        "hub", "m", F.coalesce("component", "m.id").alias("g")))
+        "hub", F.col("m").withField("inside", F.col("inside")).alias("m"), F.coalesce("component", "m.id").alias("g")))
     own = around.where("m.id = hub").select("hub", F.col("g").alias("own"))
     around = around.join(own, "hub")
+    #: Two sets share at most what each shares with the centre, and what each holds beside it.
+    most = F.least("x.inside", "y.inside") + F.least(F.col("x.n") - F.col("x.inside"), F.col("y.n") - F.col("y.inside"))
+    reachable = F.coalesce(100 * most >= percent * (F.col("x.n") + F.col("y.n") - most), F.lit(True))
     outside = around.where("g <> own").select("hub", F.col("m").alias("x"), F.col("g").alias("gx"))
     across = outside.join(around.select("hub", F.col("m").alias("y"), F.col("g").alias("gy"), "own"), "hub").where(
-        "gx <> gy and x.id <> y.id and y.id <> hub and (gy = own or gx < gy)").where(plausible("x", "y"))
+        "gx <> gy and x.id <> y.id and y.id <> hub and (gy = own or gx < gy)").where(plausible("x", "y")).where(reachable)
     across = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    links = stars.union(confirmed(across))
+    links = stars.union(compared(across)).where("held")
 
     classes = sets.join(components(links), "id", "left").select(
         "set1", "set2", F.coalesce("component", "id").alias("component_id"))

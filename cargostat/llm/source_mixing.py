@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargostat.llm.frames import read
+from cargostat.llm.frames import keep_result, read
 
 #: Times the most repeated source may be read while the least repeated one is read once.
 MOST_PASSES = 2.0
@@ -71,7 +71,8 @@ def mix_sources(docs: DataFrame, tokens: Column, most_passes: float = MOST_PASSE
     last one cut at the budget to within a 4,096th of the source; since a source's passes are spread
     evenly over the blocks, every block holds the mixture. Without `budget` (tokens of the whole
     mixture) every row comes at least once. A null source is a source; rows without tokens come once.
-    Only one number for each source passes through the driver.
+    Sources are
+    few: three numbers for each pass through the driver and are broadcast, so a large source is not dealt to one task.
     """
     docs = docs.drop("pass", "block", "place")
     key = F.coalesce("source", F.lit(""))
@@ -79,6 +80,7 @@ def mix_sources(docs: DataFrame, tokens: Column, most_passes: float = MOST_PASSE
     slices = docs.select(key.alias("mixed"), slice_of.alias("slice"), tokens.alias("tokens")).groupBy("mixed", "slice").agg(
         F.sum("tokens").alias("tokens")).groupBy("mixed").agg(
         F.sum("tokens").alias("size"), F.sort_array(F.collect_list(F.struct("slice", "tokens"))).alias("slices"))
+    slices = keep_result(slices)
     sizes = {r[0]: float(r[1]) for r in slices.select("mixed", "size").collect()}
     passes = passes_of(sizes, temperature_weights(sizes, most_passes, least_entropy), budget)
     blocks = int(sum(sizes[s] * p for s, p in passes.items()) // block_tokens) + 1
@@ -88,7 +90,8 @@ def mix_sources(docs: DataFrame, tokens: Column, most_passes: float = MOST_PASSE
         a["sum"] + x["tokens"] / 2 <= F.col("size") * (F.col("passes") % 1), F.struct(
             (a["sum"] + x["tokens"]).alias("sum"), (x["slice"] + 1).cast("long").alias("cut"))).otherwise(
         F.struct(F.lit(math.inf).alias("sum"), a["cut"].alias("cut"))))
-    plan = slices.join(rates, "mixed").select("mixed", "passes", reached["cut"].alias("cut"))
+    plan = [tuple(r) for r in slices.join(rates, "mixed").select("mixed", "passes", reached["cut"]).collect()]
+    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "mixed string, passes double, cut long"))
     whole = F.floor("passes")
     repeated = docs.withColumn("mixed", key).join(plan, "mixed").withColumn("pass", F.explode(
         F.filter(F.sequence(F.lit(0).cast("long"), whole), lambda i: (i < whole) | (slice_of < F.col("cut")))))
