@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -114,10 +115,16 @@ class ChunkTokenizer:
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of_process(path: str) -> ChunkTokenizer:
+    """One tokenizer for all tasks of a worker process, with what it has seen."""
+    return ChunkTokenizer(path)
+
+
 def _encoder(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenize, doc_ids, ids, held = ChunkTokenizer(tokenizer_path), [], [], 0
+        tokenize, doc_ids, ids, held = tokenizer_of_process(tokenizer_path), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 doc_ids.append(doc_id)
