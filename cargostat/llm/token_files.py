@@ -96,23 +96,35 @@ class ChunkTokenizer:
     Right for tokenizers that drop white space and never join across it, as the word-level one does.
     """
 
-    HELD = 400_000
+    HELD = 1_000_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        #: A special token, put between chunks so that one call encodes many.
+        self.between, token = max(self.tokenizer.get_added_tokens_decoder().items())
+        self.token = token.content
+        self.known: dict[bytes, bytes] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
-        chunks = (text or "").encode("utf-8", "replace").split()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
+        data = (text or "").encode("utf-8", "replace")
+        if b"<" in data:  # may hold the special token itself, which counts only in its own letter case
+            return np.array(self.tokenizer.encode(data.decode(), add_special_tokens=False).ids, np.uint32)
+        chunks = data.lower().split()
+        known = self.known
+        new = {c for c in chunks if c not in known}
         if new:
-            if len(self.known) > self.HELD:
-                self.known, new = {}, list(dict.fromkeys(chunks))
-            for chunk, coded in zip(new, self.tokenizer.encode_batch([c.decode() for c in new], add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(coded.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.uint32)
+            if len(known) > self.HELD:
+                known = self.known = {}
+                new = set(chunks)
+            joined = b"".join([c + b" " + self.token.encode() + b" " for c in new]).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            coded, at = ids.tobytes(), 0
+            for chunk, end in zip(new, np.flatnonzero(ids == self.between).tolist(), strict=True):
+                known[chunk] = coded[4 * at:4 * end]
+                at = end + 1
+        return np.frombuffer(b"".join([known[c] for c in chunks]), np.uint32)
 
 
 @lru_cache(maxsize=1)
