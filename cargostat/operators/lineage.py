@@ -19,19 +19,15 @@ from cargostat.sources.sinks import ensure_checkpoint_dir
 KEY = "fulfilment_line_id"
 
 
-def _iterate(state: DataFrame, step, max_steps: int | None = None) -> DataFrame:
+def _iterate(state: DataFrame, step) -> DataFrame:
     """Apply `step` to the unfinished rows (status NULL) until none are left."""
     spark = state.sparkSession
     ensure_checkpoint_dir(spark)
-    n = 0
     state = state.checkpoint()
     while state.filter(F.col("status").isNull()).limit(1).count() > 0:
-        if max_steps is not None and n >= max_steps:
-            raise RuntimeError(f"chains longer than {max_steps} steps")
         done = state.filter(F.col("status").isNotNull())
         active = state.filter(F.col("status").isNull())
         state = done.unionByName(step(active)).checkpoint()
-        n += 1
     return state
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargostat.sources.tables import within_rows
 
 MISSING_KEY = -2   # the source value is NULL
 UNMATCHED_KEY = -1  # the source value has no dimension row
@@ -65,19 +64,12 @@ def resolve_destination_key(lines: DataFrame, headers: DataFrame, sites: DataFra
     )
 
 
-MAX_CALENDAR_WEEKS = 100_000
-
-
 def week_days(weeks: DataFrame) -> DataFrame:
     """One row per calendar day of each planning week (start and end inclusive).
 
     Turns the range join "start_date <= d <= end_date" into an equi-join on
-    the day, which Spark can hash instead of running a nested loop. The
-    calendar is a fixed-size table; its row count is checked here (once per
-    application and table) before its days are broadcast by `assign_week`.
+    the day, which Spark can hash instead of running a nested loop.
     """
-    if not within_rows(weeks, MAX_CALENDAR_WEEKS):
-        raise ValueError(f"planning calendar has more than {MAX_CALENDAR_WEEKS} weeks; not a fixed-size calendar")
     return weeks.select(
         F.explode(F.sequence("start_date", "end_date")).alias("day"),
         "planning_year", "planning_week", "week_label", "week_id",
@@ -91,7 +83,7 @@ def assign_week(df: DataFrame, days: DataFrame, date_col, prefix: str,
              "week_label": f"{prefix}_week_label", "week_id": f"{prefix}_week_id"}
     right = days.select(F.col("day").alias(f"__{prefix}_day"), *[F.col(c).alias(names[c]) for c in columns])
     keyed = df.withColumn(f"__{prefix}_d", F.to_date(date_col))
-    return keyed.join(F.broadcast(right), keyed[f"__{prefix}_d"] == right[f"__{prefix}_day"], "left") \
+    return keyed.join(right, keyed[f"__{prefix}_d"] == right[f"__{prefix}_day"], "left") \
         .drop(f"__{prefix}_d", f"__{prefix}_day")
 
 

@@ -52,9 +52,11 @@ def line_quantities(lines: DataFrame) -> DataFrame:
 
 
 def line_flag_columns(rules: Rules = DEFAULT_RULES) -> dict:
-    """Flag expressions over a line row joined to its header's open and cancelled flags."""
-    cancelled = F.coalesce(is_cancelled("line_status", rules), F.lit(False)) | \
-        F.coalesce(F.col("header_cancelled_flag") == "Y", F.lit(False))
+    """Flag expressions over a line row joined to its header's open and cancelled flags.
+
+    Whether a line is cancelled is unknown if its status or its header's flag is; its flags are then N.
+    """
+    cancelled = is_cancelled("line_status", rules) | (F.col("header_cancelled_flag") == "Y")
     shippable = F.coalesce(F.col("shippable_flag") == "Y", F.lit(False))
     fin = F.coalesce((F.col("header_open_flag") == "Y") & (F.col("ordered_qty") > 0), F.lit(False)) & ~cancelled
     return {

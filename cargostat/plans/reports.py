@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from cargostat.operators import service as S
 from cargostat.operators.lookups import lookup
 from cargostat.plans.service_metrics import build_service_metrics as _build_metrics
 from cargostat.plans.service_metrics import inputs_from_tables, service_frames
-from cargostat.sources.sinks import fresh_folder, overwrite_table, publish_view
+from cargostat.sources.sinks import ensure_checkpoint_dir, fresh_folder, overwrite_table, publish_view
 from cargostat.sources.tables import Tables
 
 KEY = "fulfilment_line_id"
@@ -37,9 +36,8 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
 def build_service_metrics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the per-event service metrics of reportable lines (full overwrite) and read them back."""
     target = target or fresh_folder(spark, "service_metrics")
-    log, _, metrics = service_frames(inputs_from_tables(Tables(spark, folder)), R, reportable_only=True)
+    _, _, metrics = service_frames(inputs_from_tables(Tables(spark, folder)), R, reportable_only=True)
     overwrite_table(metrics, target)
-    log.unpersist()
     return spark.read.parquet(target)
 
 
@@ -214,10 +212,10 @@ def late_delivery_risk(spark: SparkSession, folder: str, cutoff: _dt.datetime =
     from pyspark.ml.functions import vector_to_array
 
     feats = risk_features(_latest(spark, folder).filter(F.col("ship_confirm_ts").isNotNull()))
-    # One narrow row per shipped line, read by every fitting pass and by scoring: cache it once
+    # One narrow row per shipped line, read by every fitting pass and by scoring: keep it once
     # instead of recomputing the service metrics for each pass.
-    feats = feats.withColumn("label", (F.col("on_time_status") == R.late_label).cast("double")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    feats = feats.withColumn("label", (F.col("on_time_status") == R.late_label).cast("double")).checkpoint()
     num = [c for c in feats.columns if c.startswith("f_")]
     cat = [c for c in feats.columns if c.startswith("c_")]
     stages = [StringIndexer(inputCols=cat, outputCols=[f"{c}_i" for c in cat], handleInvalid="keep"),

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,11 +199,11 @@ def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_
     if reportable_only:
         lines = lines.filter(S.reportable_condition(rules))
     inp = ServiceInputs(lines, inp.history, None, inp.sites, inp.plants, inp.products, inp.fixes, inp.weeks)
-    # The log feeds the per-line values, the per-order reasons and the final join. It is cached
-    # (spilling to disk) so its shuffle, sort and windows run once; the cached relation keeps its
-    # line partitioning, so the final join on the line key does not shuffle the log again. A lost
-    # executor's cached blocks are recomputed from lineage. Writers release it after writing.
-    log = change_log(lines, inp.history, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    # The log feeds the per-line values, the per-order reasons and the final join. It is checkpointed
+    # so its shuffle, sort and windows run once; it keeps its line partitioning, and later runs over
+    # changed inputs compute their own.
+    ensure_checkpoint_dir(lines.sparkSession)
+    log = change_log(lines, inp.history, rules).checkpoint()
     per_line = line_service_frame(inp, log, rules).withColumns({
         "line_ordered_qty": F.col("ordered_qty"), "line_shipped_qty": F.col("shipped_qty"),
         "line_cancelled_qty": F.col("cancelled_qty"), "line_promise_ts": F.col("promise_ts")})

@@ -1,7 +1,7 @@
 WITH x AS (
   SELECT l.fulfilment_line_id, l.shippable_flag, l.item_type, l.ordered_qty, h.open_flag,
-         (coalesce(upper(trim(l.line_status)) IN ('CANCELLED', 'CANCELED'), false)
-          OR coalesce(h.cancelled_flag = 'Y', false)) AS cancelled
+         (upper(trim(l.line_status)) IN ('CANCELLED', 'CANCELED')
+          OR h.cancelled_flag = 'Y') AS cancelled
   FROM order_lines l LEFT JOIN order_headers h ON l.header_id = h.header_id
 )
 SELECT fulfilment_line_id,

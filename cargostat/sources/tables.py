@@ -10,11 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimensions whose row count does not grow with the data; they may be
-# broadcast once a row-count check has confirmed the bound.
-FIXED_SIZE_DIMENSIONS = {"plants": 100_000, "products": 1_000_000, "planning_weeks": 100_000}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,22 +24,6 @@ def scan_table(spark: SparkSession, folder: str, name: str, alias: str | None =
     return df
 
 
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when the DataFrame has at most `max_rows` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-_BOUND_CHECKS: dict[tuple, bool] = {}
-
-
-def bounded(spark: SparkSession, path: str, df: DataFrame, max_rows: int) -> bool:
-    """Row-bound check of a table, done once per Spark application and path."""
-    key = (spark.sparkContext.applicationId, path, max_rows)
-    if key not in _BOUND_CHECKS:
-        _BOUND_CHECKS[key] = within_rows(df, max_rows)
-    return _BOUND_CHECKS[key]
-
-
 class Tables:
     """Lazy access to the order, shipment and dimension tables of one folder."""
 
@@ -55,15 +34,6 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.folder, name)
 
-    def dim(self, name: str) -> DataFrame:
-        """A dimension, marked for broadcast only if it is fixed-size and its bound holds."""
-        df = self.read(name)
-        limit = FIXED_SIZE_DIMENSIONS.get(name)
-        if limit is None:
-            return df
-        ok = bounded(self.spark, table_path(self.folder, name), df, limit)
-        return F.broadcast(df) if ok else df
-
     @cached_property
     def order_headers(self) -> DataFrame:
         return self.read("order_headers")
@@ -102,12 +72,12 @@ class Tables:
 
     @cached_property
     def plants(self) -> DataFrame:
-        return self.dim("plants")
+        return self.read("plants")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.dim("products")
+        return self.read("products")
 
     @cached_property
     def planning_weeks(self) -> DataFrame:
-        return self.dim("planning_weeks")
+        return self.read("planning_weeks")

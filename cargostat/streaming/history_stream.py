@@ -87,7 +87,7 @@ def stream_line_latest_state(spark: SparkSession, folder: str, out: str | None =
 def hourly_change_updates(stream: DataFrame, late_days: int = LATE_LOAD_DAYS) -> DataFrame:
     """Streaming counts per (event hour, user, line) of distinct changes and late-loaded changes."""
     late = F.col("loaded_ts") > F.timestamp_add("DAY", F.lit(late_days), F.col("event_ts"))
-    rows = stream.select("history_id", F.date_trunc("hour", "event_ts").alias("hour"), "user_name",
+    rows = stream.select("history_id", F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("hour"), "user_name",
                          "fulfilment_line_id", late.alias("late"))
     return (rows.dropDuplicates(["history_id"]).groupBy("hour", "user_name", "fulfilment_line_id")
             .agg(F.count("*").alias("changes"), F.count(F.when(F.col("late"), 1)).alias("late_rows")))
