@@ -18,6 +18,8 @@ BANDS, BAND = 32, 4
 #: Sketch bits that may differ, one for each bin: a pair at a similarity of 0.75 differs in 64, with a deviation of 7.5.
 MOST_BITS = 105
 SKETCH = [f"bits{i}" for i in range(BINS // 64)]
+#: Bits of the parity sketch. Each shingle flips one, so two sketches differ in no more bits than their sets in shingles.
+PARITY_BITS = 1024
 
 _RANKS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1).astype(np.uint16)
 _FLOORS = np.arange(BINS, dtype=np.uint64) << np.uint64(55)
@@ -35,6 +37,12 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit, packed into whole numbers."""
+    held = np.bincount((mix(hashes ^ _SALT[1]) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((held & 1).astype(bool)).view(np.int64)
+
+
 def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
     hasher = _sets.__dict__.setdefault("hasher", WordHasher())
     for _, words, starts in hasher(texts.tolist()):
@@ -43,11 +51,12 @@ def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set size, set hash, sketch bits and one key for each band."""
+    """Set size, set hash, both sketches and one key for each band."""
     for batch in batches:
-        size, whole, rows = [], [], []
+        size, whole, rows, odd = [], [], [], []
         for s in _sets(batch["text"]):
             size.append(len(s))
+            odd.append(parities(s))
             whole.append((s.sum(dtype=np.uint64), mix(s ^ _SALT[0]).sum(dtype=np.uint64)))
             rows.append(signature(s) if len(s) else np.zeros(BINS, np.uint64))
         if not rows:
@@ -59,7 +68,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keys = mix(keys + sig[:, k * BANDS:(k + 1) * BANDS])
         whole = np.array(whole, np.uint64).view(np.int64)
         yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n": np.array(size, np.int64), "set1": whole[:, 0],
-                            "set2": whole[:, 1], "keys": list(keys.view(np.int64))} | dict(zip(SKETCH, bits.T, strict=True)))
+                            "set2": whole[:, 1], "keys": list(keys.view(np.int64)), "odd": odd} | dict(zip(SKETCH, bits.T, strict=True)))
 
 
 def _similar(percent: int):
@@ -89,10 +98,10 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = keep_result(docs.mapInPandas(
-        _sketch, "doc_id long, n long, set1 long, set2 long, keys array<long>, " + ", ".join(f"{b} long" for b in SKETCH)))
+        _sketch, "doc_id long, n long, set1 long, set2 long, keys array<long>, odd array<long>, " + ", ".join(f"{b} long" for b in SKETCH)))
     some = rows.where("n > 0 and doc_id is not null")
-    sets = some.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "n", "keys", *SKETCH)).alias("r")).select(
-        "set1", "set2", F.col("r.doc_id").alias("id"), "r.n", "r.keys", *[f"r.{b}" for b in SKETCH])
+    sets = some.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "n", "keys", "odd", *SKETCH)).alias("r")).select(
+        "set1", "set2", F.col("r.doc_id").alias("id"), "r.n", "r.keys", "r.odd", *[f"r.{b}" for b in SKETCH])
     sets = keep_result(sets)
 
     banded = sets.select(F.explode("keys").alias("key"), "id")
@@ -120,16 +129,19 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
     found = components(stars.where("held"))
     around = shared.select(F.col("c.id").alias("hub"), F.col("m.id").alias("near"), "m").distinct().join(
         stars.select(F.col("a").alias("hub"), F.col("b").alias("near"), F.col("shared").alias("inside")), ["hub", "near"], "left")
-    around = keep_result(around.join(found.select(F.col("id").alias("of"), "component"), F.col("m.id") == F.col("of"), "left").select(
-        "hub", F.col("m").withField("inside", F.col("inside")).alias("m"), F.coalesce("component", "m.id").alias("g")))
+    known = sets.select(F.col("id").alias("near"), "odd").join(found.select(F.col("id").alias("near"), "component"), "near", "left")
+    around = keep_result(around.join(known, "near").select(
+        "hub", F.col("m").withField("inside", F.col("inside")).withField("odd", F.col("odd")).alias("m"), F.coalesce("component", "near").alias("g")))
     own = around.where("m.id = hub").select("hub", F.col("g").alias("own"))
     around = around.join(own, "hub")
     #: Two sets share at most what each shares with the centre, and what each holds beside it.
     most = F.least("x.inside", "y.inside") + F.least(F.col("x.n") - F.col("x.inside"), F.col("y.n") - F.col("y.inside"))
     reachable = F.coalesce(100 * most >= percent * (F.col("x.n") + F.col("y.n") - most), F.lit(True))
+    differ = sum((F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    close = differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
     outside = around.where("g <> own").select("hub", F.col("m").alias("x"), F.col("g").alias("gx"))
     across = outside.join(around.select("hub", F.col("m").alias("y"), F.col("g").alias("gy"), "own"), "hub").where(
-        "gx <> gy and x.id <> y.id and y.id <> hub and (gy = own or gx < gy)").where(plausible("x", "y")).where(reachable)
+        "gx <> gy and x.id <> y.id and y.id <> hub and (gy = own or gx < gy)").where(plausible("x", "y")).where(reachable & close)
     across = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     links = stars.union(compared(across)).where("held")
 
