@@ -177,3 +177,8 @@ def join_key(parts: list[Column], sep: str = "~") -> Column:
 def crc32_key(c: str | Column) -> Column:
     """Standard CRC-32 of the UTF-8 text, as a non-negative bigint."""
     return F.crc32(col(c).cast("binary"))
+
+
+def hours_between(start: str, end: str) -> Column:
+    """Hours from one wall clock to another; the session's zone and its daylight saving play no part."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(18,6)").cast("double") / 3600

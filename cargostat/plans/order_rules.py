@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES as R
-from cargostat.functions.columns import is_cancelled, month_start
+from cargostat.functions.columns import hours_between, is_cancelled, month_start
 from cargostat.operators import lookups as L
 from cargostat.operators import orders as O
 from cargostat.sources.sinks import fresh_folder, overwrite_table
@@ -127,8 +127,7 @@ def hold_duration_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """How many holds of each code were placed and how long the closed ones lasted, in hours."""
     h = Tables(spark, folder).order_holds
     closed = F.col("hold_start_ts").isNotNull() & F.col("hold_end_ts").isNotNull()
-    hours = (F.unix_micros(F.col("hold_end_ts").cast("timestamp"))
-             - F.unix_micros(F.col("hold_start_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = hours_between("hold_start_ts", "hold_end_ts")
     return h.groupBy("hold_code").agg(
         F.count("*").alias("holds"),
         F.count(KEY).alias("line_holds"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES as R
-from cargostat.functions.columns import month_start, norm, wall_clock
+from cargostat.functions.columns import hours_between, month_start, norm, wall_clock
 from cargostat.operators import service as S
 from cargostat.operators.lookups import lookup
 from cargostat.plans.service_metrics import build_service_metrics as _build_metrics
@@ -74,10 +74,10 @@ def service_metrics_report_view(metrics: DataFrame, sites: DataFrame, plants: Da
     return publish_view(m, name, REPORT_COLUMNS)
 
 
-def service_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the metrics, then publish the reporting view over the written table only."""
+def service_metrics_report(spark: SparkSession, folder: str, metrics: str | None = None) -> DataFrame:
+    """Publish the reporting view over the written metrics at `metrics`; without a location they are built first."""
     t = Tables(spark, folder)
-    written = build_service_metrics(spark, folder)
+    written = spark.read.parquet(metrics) if metrics else build_service_metrics(spark, folder)
     return service_metrics_report_view(written, t.customer_sites, t.plants, t.products)
 
 
@@ -178,17 +178,15 @@ def risk_features(latest: DataFrame) -> DataFrame:
     """Facts known at ship time: line, site, plant, carrier and appointment/promise/request/ship times."""
     prom_d = F.to_date("final_promise_ts")
     appt_d = F.to_date("delivery_appt_ts")
-    hours = lambda a, b: (F.unix_micros(F.col(a).cast("timestamp")) - F.unix_micros(F.col(b).cast("timestamp"))) \
-        / F.lit(3_600_000_000.0)
     num = {
         "f_appt_after_promise": F.coalesce((appt_d > prom_d).cast("double"), F.lit(0.0)),
         "f_appt_missing": F.col("delivery_appt_ts").isNull().cast("double"),
         "f_appt_minus_promise_days": F.coalesce(F.datediff(appt_d, prom_d).cast("double"), F.lit(0.0)),
         "f_request_after_promise": F.coalesce((F.to_date("request_ts") > prom_d).cast("double"), F.lit(0.0)),
-        "f_promise_minus_ship_h": F.coalesce(hours("final_promise_ts", "ship_confirm_ts"), F.lit(0.0)),
-        "f_appt_minus_ship_h": F.coalesce(hours("delivery_appt_ts", "ship_confirm_ts"), F.lit(0.0)),
+        "f_promise_minus_ship_h": F.coalesce(hours_between("ship_confirm_ts", "final_promise_ts"), F.lit(0.0)),
+        "f_appt_minus_ship_h": F.coalesce(hours_between("ship_confirm_ts", "delivery_appt_ts"), F.lit(0.0)),
         "f_window": F.col("window_end_ts").isNotNull().cast("double"),
-        "f_window_after_appt_h": F.coalesce(hours("window_end_ts", "delivery_appt_ts"), F.lit(0.0)),
+        "f_window_after_appt_h": F.coalesce(hours_between("delivery_appt_ts", "window_end_ts"), F.lit(0.0)),
         "f_pickup": (F.coalesce(norm("load_type") == R.pickup_load_type, F.lit(False))
                      | F.coalesce(norm("carrier_name").isin(*R.pickup_carriers), F.lit(False))).cast("double"),
         "f_buffer": F.coalesce(F.col("buffer_minutes").cast("double"), F.lit(60.0)),

@@ -7,12 +7,15 @@ service-metrics plan computed over every line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES as R
 from cargostat.operators import service as S
 from cargostat.plans.service_metrics import inputs_from_tables, service_frames
+from cargostat.sources.sinks import fresh_folder, overwrite_table, read_state, write_state
 from cargostat.sources.tables import Tables
 
 KEY = "fulfilment_line_id"
@@ -40,8 +43,26 @@ def fill_quantities(spark: SparkSession, folder: str) -> DataFrame:
     return _select(S.line_context(t.order_lines, products=t.products), S.fill_quantity_columns())
 
 
-def merge_arrival_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return S.merge_arrival_corrections(Tables(spark, folder).arrival_fixes)
+def merge_into_corrections(spark: SparkSession, entries: DataFrame, table: str) -> DataFrame:
+    """Merge a batch of entries into the written table of one current correction per delivery.
+
+    Each merge writes a new version beside the last and commits it when complete, so a merge that
+    stops midway changes nothing. Batches may come in any order, and a repeated one changes no row.
+    """
+    state = read_state(spark, table)
+    entries = entries.select("delivery_id", "arrival_ts", "fix_id", "entered_ts")
+    if state is not None:
+        entries = spark.read.parquet(state["folder"]).unionByName(entries)
+    version = 0 if state is None else state["version"] + 1
+    out = f"{table}/v={version}-{uuid.uuid4().hex}"
+    overwrite_table(S.merge_arrival_corrections(entries), out)
+    write_state(spark, table, {"version": version, "folder": out})
+    return spark.read.parquet(out)
+
+
+def merge_arrival_corrections(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge all manual arrival corrections into the table at `target`, a new one unless given."""
+    return merge_into_corrections(spark, Tables(spark, folder).arrival_fixes, target or fresh_folder(spark, "arrival_corrections"))
 
 
 def reconcile_arrival(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,10 @@ folder. Both are visible to every executor, unlike a machine-local temp dir.
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,24 @@ def append_rows(df: DataFrame, target: str, columns: list[str], fmt: str = "parq
     df.select(*columns).write.format(fmt).mode("append").save(target)
 
 
+def read_state(spark: SparkSession, table: str) -> dict | None:
+    """The latest committed state of a versioned table, None before its first version."""
+    try:
+        rows = spark.read.text(f"{table}/_state").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    states = [json.loads(r.value) for r in rows]
+    return max(states, key=lambda s: s["version"]) if states else None
+
+
+def write_state(spark: SparkSession, table: str, state: dict) -> None:
+    """Commit a state by appending one small file; earlier states stay as history."""
+    spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1) \
+        .write.mode("append").text(f"{table}/_state")
+
+
 def publish_view(df: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
     """Publish `df` as a temp view with declared column names and types (casting on drift)."""
     out = df.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cargostat.functions.columns import hours_between
 from cargostat.operators import service as S
-from cargostat.plans import change_log, freight, service_rules
+from cargostat.plans import change_log, freight, reports, service_rules
 from cargostat.operators.overlay import overlay_patches
 from cargostat.plans.order_line_fact import (
     HISTORY_SCHEMA, SchemaMismatch, read_declared, read_upserted, split_history, upsert_order_line_fact,
@@ -97,3 +98,29 @@ def test_upsert_after_two_runs_equals_a_full_build(spark, sf0001, tmp_path):
     full = [tuple(r) for r in overlay_patches(t.order_lines, t.line_patches).collect()]
     problem = mismatches(got, full)
     assert not problem, problem
+
+
+def test_corrections_table_keeps_its_rows_when_a_batch_is_merged_again(spark, sf0001, tmp_path):
+    fixes = Tables(spark, sf0001).arrival_fixes
+    first, second = fixes.where("fix_id % 2 = 0"), fixes.where("fix_id % 2 = 1")
+    table = str(tmp_path / "corrections")
+    for batch in (second, first, second):
+        merged = service_rules.merge_into_corrections(spark, batch, table)
+    assert sorted(merged.collect()) == sorted(S.merge_arrival_corrections(fixes).collect())
+
+
+def test_hours_ignore_daylight_saving_of_the_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_ntz'2024-03-09 12:00:00' a, timestamp_ntz'2024-03-10 12:30:00' b").select(hours_between("a", "b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == 24.5
+
+
+def test_report_reads_the_written_metrics_alone(spark, sf0001, tmp_path):
+    table, part = str(tmp_path / "metrics"), str(tmp_path / "part")
+    reports.build_service_metrics(spark, sf0001, table).where("latest_flag = 'Y'").write.parquet(part)
+    flags = reports.service_metrics_report(spark, sf0001, part).select("latest_flag").distinct().collect()
+    assert [r.latest_flag for r in flags] == ["Y"]
