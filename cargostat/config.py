@@ -30,6 +30,12 @@ class Rules:
     # Two spellings of a cancelled status, compared after trim and upper-case.
     cancelled_statuses: tuple[str, ...] = ("CANCELLED", "CANCELED")
     closed_status: str = "CLOSED"
+    # Statuses of lines that are no longer open, shipment recorded or not.
+    finished_statuses: tuple[str, ...] = ("CLOSED", "SHIPPED")
+
+    # Currency that reports use, and the type of exchange rate that leads there.
+    report_currency: str = "USD"
+    rate_type: str = "Corporate"
 
     # Zone text that means "no zone".
     zone_sentinels: tuple[str, ...] = ("-", "Unspecified", "NA", "UNKNOWN", "NULL", "")

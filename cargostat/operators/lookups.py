@@ -2,13 +2,12 @@
 
 Growing dimensions (sites, headers) are joined with plain equi-joins so that
 adaptive execution broadcasts them only when their runtime size is under the
-threshold and sort-merges them otherwise. Fixed-size dimensions arrive
-already marked for broadcast by `Tables.dim` after a row-count check.
+threshold and sort-merges them otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,17 +22,16 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
     return df.join(right, df[left_key] == right["__k"], how).drop("__k")
 
 
+def surrogate(code: str, found: str) -> Column:
+    """-2 when the code is NULL, -1 when its lookup found nothing, else the surrogate found."""
+    return F.when(F.col(code).isNull(), F.lit(MISSING_KEY)).otherwise(F.coalesce(found, F.lit(UNMATCHED_KEY))).cast("bigint")
+
+
 def resolve_surrogate_key(df: DataFrame, dim: DataFrame, code_col: str, dim_code: str,
                           dim_sk: str, out: str) -> DataFrame:
-    """-2 when the code is NULL, -1 when no dimension row has it, else the surrogate."""
+    """Replace a dimension's code by its surrogate key, as `surrogate` has it."""
     tmp = f"__{out}_sk"
-    joined = lookup(df, dim, code_col, dim_code, {dim_sk: tmp})
-    return joined.withColumn(
-        out,
-        F.when(F.col(code_col).isNull(), F.lit(MISSING_KEY).cast("bigint"))
-        .when(F.col(tmp).isNull(), F.lit(UNMATCHED_KEY).cast("bigint"))
-        .otherwise(F.col(tmp).cast("bigint")),
-    ).drop(tmp)
+    return lookup(df, dim, code_col, dim_code, {dim_sk: tmp}).withColumn(out, surrogate(code_col, tmp)).drop(tmp)
 
 
 def resolve_surrogate_keys(lines: DataFrame, sites: DataFrame, products: DataFrame,

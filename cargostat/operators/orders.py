@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES, Rules
@@ -77,9 +77,8 @@ def line_flags(lines: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULE
     return df.select(KEY, *[e.alias(n) for n, e in line_flag_columns(rules).items()])
 
 
-def summarize_active_holds(lines: DataFrame, holds: DataFrame,
-                           as_of: _dt.datetime | None = None) -> DataFrame:
-    """Count of holds in force at `as_of` per line, order-wide or on the line, and their latest update.
+def with_active_holds(lines: DataFrame, holds: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Add the count of holds in force at `as_of`, order-wide or on the line, and their latest update.
 
     Holds are aggregated per header (order-wide) and per line before they meet
     the lines, so an order with many lines never multiplies hold rows.
@@ -92,57 +91,67 @@ def summarize_active_holds(lines: DataFrame, holds: DataFrame,
                   .agg(F.count("*").alias("__n_order"), F.max("updated_ts").alias("__u_order")))
     on_line = (active.filter(F.col(KEY).isNotNull()).groupBy("header_id", KEY)
                .agg(F.count("*").alias("__n_line"), F.max("updated_ts").alias("__u_line")))
-    df = lines.select(KEY, "header_id")
-    df = df.join(order_wide, "header_id", "left").join(on_line, ["header_id", KEY], "left")
+    df = lines.join(order_wide, "header_id", "left").join(on_line, ["header_id", KEY], "left")
     n = F.coalesce("__n_order", F.lit(0)) + F.coalesce("__n_line", F.lit(0))
-    return df.filter(n > 0).select(
-        KEY, n.cast("bigint").alias("active_holds"),
-        F.greatest("__u_order", "__u_line").alias("last_hold_update_ts"))
+    return df.withColumns({"active_holds": n.cast("bigint"), "last_hold_update_ts": F.greatest("__u_order", "__u_line")}) \
+        .drop("__n_order", "__n_line", "__u_order", "__u_line")
+
+
+def summarize_active_holds(lines: DataFrame, holds: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+    """The lines with holds in force at `as_of`, their count and latest update."""
+    held = with_active_holds(lines.select(KEY, "header_id"), holds, as_of)
+    return held.where("active_holds > 0").select(KEY, "active_holds", "last_hold_update_ts")
+
+
+def lifecycle_columns(rules: Rules = DEFAULT_RULES) -> dict:
+    """Lifecycle expressions over a line row with its active_holds and header_created_ts."""
+    s = norm("line_status")
+    return {
+        "lifecycle_status": F.when(s.isin(rules.closed_status, *rules.cancelled_statuses), s)
+        .when(F.col("active_holds") > 0, F.lit("BLOCKED")).otherwise(F.col("line_status")),
+        "closed_ts": F.when(s == rules.closed_status, F.col("updated_ts")),
+        "entered_ts": F.least("header_created_ts", "created_ts"),
+    }
 
 
 def line_lifecycle(lines: DataFrame, headers: DataFrame, holds: DataFrame,
                    as_of: _dt.datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    held = summarize_active_holds(lines, holds, as_of).select(KEY, F.lit(True).alias("__held"))
-    df = with_header(lines.select(KEY, "header_id", "line_status", "created_ts", "updated_ts"),
-                     headers, {"created_ts": "__header_created_ts"})
-    df = df.join(held, KEY, "left")
-    s = norm("line_status")
-    return df.select(
-        KEY,
-        F.when(s.isin(rules.closed_status, *rules.cancelled_statuses), s)
-        .when(F.col("__held"), F.lit("BLOCKED"))
-        .otherwise(F.col("line_status")).alias("lifecycle_status"),
-        F.when(s == rules.closed_status, F.col("updated_ts")).alias("closed_ts"),
-        F.least("__header_created_ts", "created_ts").alias("entered_ts"),
-    )
+    df = with_active_holds(lines.select(KEY, "header_id", "line_status", "created_ts", "updated_ts"), holds, as_of)
+    df = with_header(df, headers, {"created_ts": "header_created_ts"})
+    return df.select(KEY, *[e.alias(n) for n, e in lifecycle_columns(rules).items()])
+
+
+def transaction_columns(rules: Rules = DEFAULT_RULES) -> dict:
+    """Classification over a line row with its order_type."""
+    transfer = F.coalesce(F.col("order_type").isin(*rules.transfer_order_types), F.lit(False))
+    return {
+        "order_class": F.when(transfer, "INTERNAL").otherwise("EXTERNAL"),
+        "ship_method": F.when(transfer, "SELF_SHIP").otherwise("DROP_SHIP"),
+        "type_key": join_key([F.col("line_category"), F.col("order_type"), F.col("transport_mode")]),
+        "return_number": F.when(F.col("line_category") == "RETURN", F.col("order_number")),
+    }
 
 
 def classify_transaction(lines: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = with_header(lines.select(KEY, "header_id", "line_category", "transport_mode", "order_number"),
                      headers, {"order_type": "order_type"})
-    transfer = F.coalesce(F.col("order_type").isin(*rules.transfer_order_types), F.lit(False))
-    return df.select(
-        KEY,
-        F.when(transfer, "INTERNAL").otherwise("EXTERNAL").alias("order_class"),
-        F.when(transfer, "SELF_SHIP").otherwise("DROP_SHIP").alias("ship_method"),
-        join_key([F.col("line_category"), F.col("order_type"), F.col("transport_mode")]).alias("type_key"),
-        F.when(F.col("line_category") == "RETURN", F.col("order_number")).alias("return_number"),
-    )
+    return df.select(KEY, *[e.alias(n) for n, e in transaction_columns(rules).items()])
 
 
 UNIT_FACTORS = {"bottles": "to_bottle", "cases": "to_case", "pack24": "to_pack24", "pallets": "to_pallet"}
 
 
+def unit_columns(null_as_zero: bool = True) -> dict:
+    """Quantities in other units over a line row with its product's factors."""
+    out = {f"{q}_{unit}": F.col(f"{q}_qty") * F.col(f) for q in ("ordered", "shipped") for unit, f in UNIT_FACTORS.items()}
+    return {n: F.coalesce(e, F.lit(0.0)) for n, e in out.items()} if null_as_zero else out
+
+
 def convert_units(lines: DataFrame, products: DataFrame, null_as_zero: bool = True) -> DataFrame:
     """Ordered and shipped quantities in bottles, cases, 24-pack equivalents and pallets."""
     df = lookup(lines.select(KEY, "item_code", "ordered_qty", "shipped_qty"), products, "item_code",
-                "item_code", {f: f"__{f}" for f in UNIT_FACTORS.values()})
-    cols = []
-    for q in ("ordered", "shipped"):
-        for unit, f in UNIT_FACTORS.items():
-            v = F.col(f"{q}_qty") * F.col(f"__{f}")
-            cols.append((F.coalesce(v, F.lit(0.0)) if null_as_zero else v).alias(f"{q}_{unit}"))
-    return df.select(KEY, *cols)
+                "item_code", {f: f for f in UNIT_FACTORS.values()})
+    return df.select(KEY, *[e.alias(n) for n, e in unit_columns(null_as_zero).items()])
 
 
 def root_line_amounts(lines: DataFrame) -> DataFrame:
@@ -158,26 +167,31 @@ def root_line_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def cost_and_margin(lines: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    df = with_header(lines, headers, {"rate": "__rate"})
+def margin_columns(rules: Rules = DEFAULT_RULES) -> dict:
+    """Cost and margin over a line row, on service and shippable lines alone."""
     qualifies = F.coalesce(F.col("item_type") == rules.service_item_type, F.lit(False)) | \
         F.coalesce(F.col("shippable_flag") == "Y", F.lit(False))
     cost = _d("unit_cost") * F.col("ordered_qty")
     margin = line_amounts_columns()["net_amount"] - cost
-    return df.select(
-        KEY,
-        F.when(qualifies, cost).alias("line_cost"),
-        F.when(qualifies, margin).alias("margin"),
-        F.when(qualifies, margin * F.col("__rate")).alias("margin_usd"),
-    )
+    return {"line_cost": F.when(qualifies, cost), "margin": F.when(qualifies, margin)}
+
+
+def cost_and_margin(lines: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    df = with_header(lines, headers, {"rate": "__rate"})
+    own = margin_columns(rules)
+    return df.select(KEY, *[e.alias(n) for n, e in own.items()], (own["margin"] * F.col("__rate")).alias("margin_usd"))
+
+
+def end_customer_number(rules: Rules = DEFAULT_RULES) -> Column:
+    """The number in a product's end_customer_code, -1 without one."""
+    rest = F.substring(F.col("end_customer_code"), rules.end_customer_prefix_len + 1, 1 << 30)
+    return F.coalesce(parse_whole_number(rest, "bigint"), F.lit(-1).cast("bigint"))
 
 
 def end_customer_key(lines: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = lookup(lines.select(KEY, "item_code"), products, "item_code", "item_code",
-                {"end_customer_code": "__code"})
-    rest = F.substring(F.col("__code"), rules.end_customer_prefix_len + 1, 1 << 30)
-    return df.select(KEY, F.coalesce(parse_whole_number(rest, "bigint"), F.lit(-1).cast("bigint"))
-                     .alias("end_customer_key"))
+                {"end_customer_code": "end_customer_code"})
+    return df.select(KEY, end_customer_number(rules).alias("end_customer_key"))
 
 
 def trace_return_origin(lines: DataFrame) -> DataFrame:
@@ -190,17 +204,18 @@ def trace_return_origin(lines: DataFrame) -> DataFrame:
         .select(KEY, "original_line_id", "original_line_number", "original_order_number")
 
 
+def territory(rules: Rules = DEFAULT_RULES) -> Column:
+    """Territory code over a line row with country and state of its site and plant."""
+    return (F.when(F.col("ship_to_site").isin(*rules.listed_accounts), F.concat("plant_country", F.lit("-"), "plant_state"))
+            .when(F.col("site_country") == rules.us_country, F.concat(F.lit(rules.us_country + "-"), "site_state"))
+            .otherwise(F.concat("site_country", F.lit("-*"))))
+
+
 def sales_territory(lines: DataFrame, sites: DataFrame, plants: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = lookup(lines.select(KEY, "ship_to_site", "plant_code"), sites, "ship_to_site", "site_code",
-                {"country": "__site_country", "state": "__site_state"})
-    df = lookup(df, plants, "plant_code", "plant_code", {"country": "__plant_country", "state": "__plant_state"})
-    return df.select(
-        KEY,
-        F.when(F.col("ship_to_site").isin(*rules.listed_accounts),
-               F.concat("__plant_country", F.lit("-"), "__plant_state"))
-        .when(F.col("__site_country") == rules.us_country, F.concat(F.lit(rules.us_country + "-"), "__site_state"))
-        .otherwise(F.concat("__site_country", F.lit("-*"))).alias("territory"),
-    )
+                {"country": "site_country", "state": "site_state"})
+    df = lookup(df, plants, "plant_code", "plant_code", {"country": "plant_country", "state": "plant_state"})
+    return df.select(KEY, territory(rules).alias("territory"))
 
 
 def date_time_keys(lines: DataFrame) -> DataFrame:

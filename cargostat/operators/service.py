@@ -283,7 +283,7 @@ def cancellation_columns(rules: Rules = DEFAULT_RULES) -> dict:
 
 def cancel_bucket_columns(rules: Rules = DEFAULT_RULES) -> dict:
     cancelled = F.coalesce(is_cancelled("line_status", rules), F.lit(True))
-    reason = F.col("last_reason")
+    reason = F.when(is_cancelled("line_status", rules), F.col("last_reason"))
     return {
         "cancel_reason": reason,
         "cancel_bucket": F.when(~cancelled, F.lit(None).cast("string"))

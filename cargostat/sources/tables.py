@@ -81,3 +81,19 @@ class Tables:
     @cached_property
     def planning_weeks(self) -> DataFrame:
         return self.read("planning_weeks")
+
+    @cached_property
+    def source_lines(self) -> DataFrame:
+        return self.read("source_lines")
+
+    @cached_property
+    def source_fulfilments(self) -> DataFrame:
+        return self.read("source_fulfilments")
+
+    @cached_property
+    def order_records(self) -> DataFrame:
+        return self.read("order_records")
+
+    @cached_property
+    def reference_values(self) -> DataFrame:
+        return self.read("reference_values")

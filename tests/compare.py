@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["order_headers", "order_lines", "order_history", "line_patches", "arrival_fixes", "order_holds",
-          "shipments", "shipment_lines", "customer_sites", "plants", "products", "planning_weeks"]
+          "shipments", "shipment_lines", "customer_sites", "plants", "products", "planning_weeks", "source_lines", "source_fulfilments",
+          "order_records", "reference_values"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import inspect
 
-from cargostat.plans import change_log, freight, lineage, order_line_fact, order_rules, reports, service_rules
+from cargostat.plans import change_log, freight, lineage, order_line_fact, order_rules, order_staging, reports, service_rules
 from cargostat.streaming import history_stream
 
-MODULES = [change_log, freight, lineage, order_line_fact, order_rules, reports, service_rules, history_stream]
+MODULES = [change_log, freight, lineage, order_line_fact, order_rules, order_staging, reports, service_rules, history_stream]
 
 
 def query_functions() -> dict:
