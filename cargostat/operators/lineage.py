@@ -1,12 +1,10 @@
 """Following line-to-line links (return references, split roots) to the end of the chain.
 
-Chains are walked one step per iteration over the *frontier* of unfinished
-chains, as DataFrame joins. Before the loop the link table is cut down to
-the lines that take part in any chain, so each iteration joins the frontier
-with that small set rather than with every order line. Each iteration is
-checkpointed to the shared checkpoint folder, so the plan does not grow with
-the chain length and lost executors recompute only the last step. Every
-chain keeps the ids it has visited; a step onto a visited line is a cycle.
+All chains are followed at once, and each round doubles the steps taken: a
+line takes over what the line it has reached found out before. A chain of a
+thousand links needs about ten rounds. Each round is checkpointed to the shared
+folder, so the plan does not grow and lost executors redo only the last round.
+Chains that run into a cycle never end; they alone are walked step by step.
 """
 
 from __future__ import annotations
@@ -19,83 +17,73 @@ from cargostat.sources.sinks import ensure_checkpoint_dir
 KEY = "fulfilment_line_id"
 
 
-def _iterate(state: DataFrame, step) -> DataFrame:
-    """Apply `step` to the unfinished rows (status NULL) until none are left."""
-    spark = state.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = state.checkpoint()
-    while state.filter(F.col("status").isNull()).limit(1).count() > 0:
-        done = state.filter(F.col("status").isNotNull())
-        active = state.filter(F.col("status").isNull())
-        state = done.unionByName(step(active)).checkpoint()
-    return state
+def follow_links(links: DataFrame) -> DataFrame:
+    """Follow links (id, to) as far as they go: id, last line reached, steps taken, and whether a cycle stopped it.
+
+    Rows whose chain still goes on after a round have all taken equally many
+    steps. A longer chain contains all shorter ones, so a round in which none
+    ends leaves only chains that run into a cycle.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    further = links.select(F.col("id").alias("n"))
+    rows = links.join(further, links["to"] == further["n"], "left").select(
+        "id", "to", F.lit(1).cast("bigint").alias("steps"), F.col("n").isNull().alias("ended")).checkpoint()
+    before, going = None, rows.where("not ended").count()
+    while going and going != before:
+        ahead = rows.select(F.col("id").alias("n"), F.col("to").alias("n_to"), F.col("steps").alias("n_steps"),
+                            F.col("ended").alias("n_ended"))
+        moved = rows.where("not ended").join(ahead, F.col("to") == F.col("n")).select(
+            "id", F.col("n_to").alias("to"), (F.col("steps") + F.col("n_steps")).alias("steps"), F.col("n_ended").alias("ended"))
+        rows = rows.where("ended").unionByName(moved).checkpoint()
+        before, going = going, rows.where("not ended").count()
+    ended = rows.where("ended").select("id", F.col("to").alias("last"), "steps", F.lit(False).alias("cycle"))
+    if not going:
+        return ended
+    return ended.unionByName(_until_repeat(links.join(rows.where("not ended").select("id"), "id", "left_semi")))
+
+
+def _until_repeat(links: DataFrame) -> DataFrame:
+    """Walk links that all lead into cycles up to the last line before a repeated one."""
+    ahead = links.select(F.col("id").alias("n"), F.col("to").alias("n_to")).checkpoint()
+    repeats = F.array_contains("path", F.col("next"))
+    state = links.select("id", F.col("to").alias("next"), F.array("id").alias("path")).checkpoint()
+    while not state.where(~repeats).isEmpty():
+        moved = state.where(~repeats).join(ahead, F.col("next") == F.col("n")).select(
+            "id", F.col("n_to").alias("next"), F.array_append("path", F.col("next")).alias("path"))
+        state = state.where(repeats).unionByName(moved).checkpoint()
+    return state.select("id", F.element_at("path", -1).alias("last"), (F.size("path") - 1).cast("bigint").alias("steps"),
+                        F.lit(True).alias("cycle"))
+
+
+def _known_links(lines: DataFrame, link: str) -> DataFrame:
+    """Links (id, to) to lines that exist."""
+    links = lines.where(F.col(link).isNotNull()).select(F.col(KEY).alias("id"), F.col(link).alias("to"))
+    return links.join(lines.select(F.col(KEY).alias("to")), "to", "left_semi").select("id", "to")
 
 
 def return_chain_root(lines: DataFrame) -> DataFrame:
-    """For each RETURN line: the first non-return line reached by following references."""
-    is_return = F.col("line_category") == "RETURN"
-    returns = lines.filter(is_return).select(F.col(KEY).alias("id"), F.col("reference_line_id").alias("link"))
-    # Lines a chain can reach: the returns themselves and every line a return refers to.
-    targets = lines.join(returns.select(F.col("link").alias(KEY)).distinct(), KEY, "left_semi")
-    nodes = targets.select(F.col(KEY).alias("n_id"), F.col("reference_line_id").alias("n_link"),
-                           (F.col("line_category") == "RETURN").alias("n_return")).unionByName(
-        returns.select(F.col("id").alias("n_id"), F.col("link").alias("n_link"), F.lit(True).alias("n_return"))
-    ).distinct()
-    state = returns.select(
-        F.col("id").alias(KEY), F.col("id").alias("cur"), "link", F.lit(True).alias("is_return"),
-        F.lit(0).alias("depth"), F.array(F.col("id")).alias("path"),
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("bigint").alias("origin_line_id"))
-
-    def step(active: DataFrame) -> DataFrame:
-        j = active.join(nodes, active["link"] == nodes["n_id"], "left")
-        stop_here = ~F.col("is_return")
-        broken = F.col("link").isNull() | F.col("n_id").isNull()
-        cycle = F.array_contains(F.col("path"), F.col("n_id"))
-        moves = ~stop_here & ~broken & ~cycle
-        return j.select(
-            KEY,
-            F.when(moves, F.col("n_id")).otherwise(F.col("cur")).alias("cur"),
-            F.when(moves, F.col("n_link")).otherwise(F.col("link")).alias("link"),
-            F.when(moves, F.col("n_return")).otherwise(F.col("is_return")).alias("is_return"),
-            (F.col("depth") + F.when(moves | (~stop_here & ~broken & cycle), 1).otherwise(0)).alias("depth"),
-            F.when(moves, F.array_append("path", F.col("n_id"))).otherwise(F.col("path")).alias("path"),
-            F.when(stop_here, "END").when(broken, "BROKEN").when(cycle, "CYCLE").alias("status"),
-            F.when(stop_here, F.col("cur")).alias("origin_line_id"),
-        )
-
-    out = _iterate(state, step)
-    return out.select(KEY, "origin_line_id", F.col("depth").cast("int"))
+    """For each RETURN line: the first non-return line reached by following references, and the steps to it.
+
+    A chain that ends at a return has no origin; a cycle counts the step to the repeated line.
+    """
+    returns = lines.where(F.col("line_category") == "RETURN")
+    known = _known_links(lines, "reference_line_id").join(returns.select(F.col(KEY).alias("id")), "id", "left_semi")
+    chains = follow_links(known)
+    stuck = returns.select(F.col(KEY).alias("stuck"))
+    chains = chains.join(stuck, chains["last"] == stuck["stuck"], "left").select(
+        F.col("id").alias(KEY), F.when(F.col("stuck").isNull(), F.col("last")).alias("origin_line_id"),
+        (F.col("steps") + F.col("cycle").cast("int")).alias("depth"))
+    return returns.select(KEY).join(chains, KEY, "left").select(
+        KEY, "origin_line_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))
 
 
 def split_line_root(lines: DataFrame) -> DataFrame:
-    """For each line: the top line of its split family, reached by following root_line_id."""
-    linked = lines.filter(F.col("root_line_id").isNotNull()).select(KEY, "root_line_id")
-    # Lines a chain can reach: linked lines and every line a link points to.
-    reachable = lines.join(linked.select(F.col("root_line_id").alias(KEY)).distinct(), KEY, "left_semi") \
-        .select(KEY, "root_line_id").unionByName(linked).distinct()
-    nodes = reachable.select(F.col(KEY).alias("n_id"), F.col("root_line_id").alias("n_link"))
-    unlinked = lines.filter(F.col("root_line_id").isNull()).select(
-        KEY, F.col(KEY).alias("top_line_id"), F.lit(0).alias("hops"), F.lit("N").alias("broken_flag"))
-    state = linked.select(
-        KEY, F.col(KEY).alias("cur"), F.col("root_line_id").alias("link"), F.lit(0).alias("depth"),
-        F.array(F.col(KEY)).alias("path"), F.lit(None).cast("string").alias("status"))
-
-    def step(active: DataFrame) -> DataFrame:
-        j = active.join(nodes, active["link"] == nodes["n_id"], "left")
-        no_link = F.col("link").isNull()
-        missing = ~no_link & F.col("n_id").isNull()
-        cycle = ~no_link & F.array_contains(F.col("path"), F.col("n_id"))
-        moves = ~no_link & ~missing & ~cycle
-        return j.select(
-            KEY,
-            F.when(moves, F.col("n_id")).otherwise(F.col("cur")).alias("cur"),
-            F.when(moves, F.col("n_link")).otherwise(F.col("link")).alias("link"),
-            (F.col("depth") + F.when(moves, 1).otherwise(0)).alias("depth"),
-            F.when(moves, F.array_append("path", F.col("n_id"))).otherwise(F.col("path")).alias("path"),
-            F.when(no_link, "END").when(missing, "MISSING").when(cycle, "CYCLE").alias("status"),
-        )
-
-    walked = _iterate(state, step).select(
-        KEY, F.col("cur").alias("top_line_id"), F.col("depth").alias("hops"),
-        F.when(F.col("status").isin("MISSING", "CYCLE"), "Y").otherwise("N").alias("broken_flag"))
-    return unlinked.unionByName(walked).select(KEY, "top_line_id", F.col("hops").cast("int"), "broken_flag")
+    """For each line: the top line of its split family, the steps to it, and whether a gap or cycle stopped there."""
+    chains = follow_links(_known_links(lines, "root_line_id"))
+    own = lines.select(KEY, F.col("root_line_id").isNotNull().alias("linked"))
+    reached = own.join(chains, own[KEY] == chains["id"], "left").select(
+        KEY, F.coalesce("last", KEY).alias("top_line_id"), F.coalesce("steps", F.lit(0)).cast("int").alias("hops"))
+    # Where a chain stops at a line that has a link, that link leads nowhere or back.
+    top = own.where("linked").select(F.col(KEY).alias("open_end"))
+    return reached.join(top, reached["top_line_id"] == top["open_end"], "left").select(
+        KEY, "top_line_id", "hops", F.when(F.col("open_end").isNull(), "N").otherwise("Y").alias("broken_flag"))

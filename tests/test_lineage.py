@@ -1,6 +1,6 @@
 """Following return references and split roots through made-up chains with cycles and gaps."""
 
-from cargostat.operators.lineage import return_chain_root, split_line_root
+from cargostat.operators.lineage import follow_links, return_chain_root, split_line_root
 from tests.rows import table
 
 
@@ -27,3 +27,9 @@ def test_split_roots(spark):
     got = {r[0]: (r[1], r[2], r[3]) for r in split_line_root(lines).collect()}
     assert got == {1: (1, 0, "N"), 2: (1, 1, "N"), 3: (1, 2, "N"), 4: (5, 1, "Y"), 5: (4, 1, "Y"),
                    6: (6, 0, "Y"), 7: (7, 0, "Y")}
+
+
+def test_long_chains_take_few_rounds(spark):
+    links = spark.range(1, 1001).selectExpr("id", "id - 1 as to")
+    got = follow_links(links)
+    assert got.where("last = 0 and steps = id and not cycle").count() == got.count() == 1000
