@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES
+from cargostat.functions.columns import wall_clock
 from cargostat.operators import history as H
 from cargostat.plans.service_metrics import change_log, inputs_from_tables, service_frames
 from cargostat.sources.tables import Tables
@@ -93,4 +94,5 @@ def earliest_order_promise(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_state_as_of(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_STATE_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    return H.line_state_as_of(H.build_change_log(t.order_lines, t.order_history), as_of)
+    past = t.order_history.where(F.col("event_ts") <= wall_clock(as_of))
+    return H.line_state_as_of(H.build_change_log(t.order_lines, past), as_of)

@@ -86,6 +86,7 @@ def build_freight_allocation(spark: SparkSession, folder: str, target: str | Non
                   {"direct_store_flag": "site_direct_store_flag", "channel": "site_channel"})
     fact = base.select(
         *KEY, "delivery_id", "order_number", "stop_number", "pickup_appt_ts", "delivery_appt_ts", "share",
+        "ship_from_plant", "ship_to_site", "carrier_name", "transport_mode", "ship_ts", "invoice_total",
         A.shipment_delivery_class().alias("delivery_class"),
         F.when(norm("transport_mode") == "DROP TRAILER", "Y").otherwise("N").alias("drop_flag"),
         *[e.alias(n) for n, e in A.count_weights().items()],
