@@ -1,8 +1,8 @@
 """Writing facts, appending rows and publishing views.
 
-Written tables live under a shared folder: the session's
-`spark.checkpoint.dir` when the cluster names one, else the SQL warehouse
-folder. Both are visible to every executor, unlike a machine-local temp dir.
+Written tables live under the folder that the session's `spark.checkpoint.dir`
+names, which every executor of a cluster must see. Only a local session, whose
+executors share its disk, may do without and use the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for written tables and streaming progress, shared by the cluster."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
