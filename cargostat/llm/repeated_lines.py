@@ -1,46 +1,67 @@
-"""Line dedup: winnowed line fingerprints find runs of lines that stand earlier in the corpus, and the later runs go."""
+"""Line dedup: runs of lines that stand earlier in the corpus are found by their hashes, and the later runs go."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.llm.frames import keep_result, read
 
-#: A run of so many lines that repeats is always found.
-RUN = 3
+#: A repeated run goes when it has so many lines or so many words.
+RUN, WORDS = 3, 10
+#: A repeated line that stands in so many documents goes however short it is.
+DOCUMENTS = 10
 
+#: Scripts written without blanks, each of whose letters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
-def _windows(docs: DataFrame, run: int) -> DataFrame:
-    """One row for each fingerprint: the line with the smallest hash of a window, with the windows it stands for."""
-    hashed = docs.select("doc_id", "copy", F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("line"), F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("hash"))), lambda x: x["hash"].isNotNull()).alias("lines"))
-    hashed = hashed.where(F.size("lines") > 0).withColumn("n", F.least(F.size("lines"), F.lit(run)))
-    windows = F.transform(F.sequence(F.lit(1), F.size("lines") - F.col("n") + 1), lambda i: F.slice("lines", i, F.col("n")))
-    marked = F.transform(windows, lambda w: F.struct(
-        F.array_min(w["hash"]).alias("mark"), F.xxhash64(w["hash"]).alias("window"), w["line"].alias("covers")))
-    return hashed.select("doc_id", "copy", F.inline(marked))
 
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines that stand more than once, in order, for each document; `at` counts its lines without the blank ones."""
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.trim(line).alias("text"))), lambda x: x["text"] != "")
+    lines = docs.select("doc_id", "copy", lines.alias("lines")).select("doc_id", "copy", F.size("lines").alias("size"), F.posexplode("lines").alias("at", "x")).select(
+        "doc_id", "copy", "size", "at", "x.line", F.xxhash64("x.text").alias("hash"), F.regexp_count("x.text", F.lit(WORD)).alias("words"))
+    repeated = lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    return lines.join(repeated, "hash").groupBy("doc_id", "copy", "size").agg(
+        F.sort_array(F.collect_set(F.struct("at", "line", "hash", "words"))).alias("lines"))
 
-def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
+
+def _runs(lines: DataFrame, run: int, words: int) -> DataFrame:
+    """Every run of up to `run` neighbouring lines, and whether it is long enough to go if it repeats."""
+    def long_enough(x: Column) -> Column:
+        return (F.size(x) == run) | (F.size(x) == F.col("size")) | (F.aggregate(x["words"], F.lit(0), lambda a, b: a + b) >= words)
+
+    def of_length(n: int) -> Column:
+        return F.filter(F.transform("lines", lambda _, i: F.slice("lines", i + 1, n)),
+                        lambda x: (F.size(x) == n) & (F.element_at(x, -1)["at"] - x[0]["at"] == n - 1))
+
+    runs = F.flatten(F.array(*[of_length(n) for n in range(1, run + 1)]))
+    return lines.select("doc_id", "copy", F.inline(F.transform(runs, lambda x: F.struct(
+        F.xxhash64(x["hash"]).alias("run"), x["line"].alias("covers"), long_enough(x).alias("long")))))
+
+
+def repeated_runs(docs: DataFrame, run: int = RUN, words: int = WORDS, documents: int = DOCUMENTS) -> DataFrame:
     """Lines of each document that belong to a run standing earlier in the corpus: doc_id, copy, lines (from 0).
 
-    Earlier means a smaller doc_id, then a smaller place in the text. Fingerprints that occur once are
-    dropped first; around the others the match is extended to both sides by comparing every window
-    the fingerprint stands for, so a repeated run is covered from its first line to its last.
+    Earlier means a smaller doc_id, then a smaller place in the text. A longer run repeats exactly when
+    all runs of `run` lines in it do, so these and the shorter ones cover it from its first line to its last.
     """
-    windows = _windows(docs, run)
-    marks = windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    shared = windows.join(marks, "mark")
     place = F.struct("doc_id", "copy", F.element_at("covers", 1).alias("line"))
-    shared = keep_result(shared.select("window", place.alias("place"), "covers"))
-    first = keep_result(shared.groupBy("window").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first"))
-    return shared.join(first, "window").where("place > first").groupBy("place.doc_id", "place.copy").agg(
+    runs = keep_result(_runs(_repeated_lines(docs), run, words).select("run", place.alias("place"), "covers", "long"))
+    first = keep_result(runs.groupBy("run").agg(
+        F.min("place").alias("first"), F.count("*").alias("n"), F.count_distinct(F.struct("place.doc_id", "place.copy")).alias("documents"),
+    ).where("n > 1").select("run", "first", "documents"))
+    common = (F.size("covers") == 1) & (F.col("documents") >= documents)
+    return runs.join(first, "run").where((F.col("place") > F.col("first")) & (F.col("long") | common)).groupBy("place.doc_id", "place.copy").agg(
         F.array_distinct(F.flatten(F.collect_list("covers"))).alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
-    """Delete every run of `run` or more lines that repeats an earlier one; a shorter text counts as one run.
+def drop_repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS, documents: int = DOCUMENTS) -> DataFrame:
+    """Delete every run of lines that repeats an earlier one and has `run` lines or `words` words or is the whole text.
+
+    A single line also goes, however short, when it stands in `documents` documents. The first of all equal
+    lines always stays.
 
     Takes doc_id and text and ignores other columns. Returns doc_id, text without the repeated lines,
     n_lines and removed (numbers of the deleted lines, from 0). Lines are compared without outer
@@ -48,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     Rows that repeat a doc_id and text are one document, whose copies get the same result.
     """
     docs = docs.select("doc_id", F.col("text").cast("string")).withColumn("copy", F.xxhash64("text"))
-    found = repeated_runs(docs, run).select(F.col("doc_id").alias("of"), F.col("copy").alias("same"), "lines")
+    found = repeated_runs(docs, run, words, documents).select(F.col("doc_id").alias("of"), F.col("copy").alias("same"), "lines")
     lines = F.split("text", "\n")
     removed = F.sort_array(F.coalesce("lines", F.array().cast("array<int>")))
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("same")), "left").withColumn(

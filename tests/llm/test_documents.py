@@ -2,13 +2,14 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from cargostat.llm.benchmark_leaks import benchmark_leaks
 from cargostat.llm.near_duplicates import near_duplicate_classes
-from cargostat.llm.repeated_lines import RUN, drop_repeated_lines
+from cargostat.llm.repeated_lines import DOCUMENTS, RUN, WORDS, drop_repeated_lines
 from cargostat.llm.shuffled_shards import shard_of, shuffle_into_shards, text_bytes, write_shards
 from cargostat.llm.source_mixing import mix_sources, temperature_weights, words_of
 
@@ -70,22 +71,43 @@ def test_documents_without_id_or_rows(spark, docs):
     assert benchmark_leaks(empty, empty.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def without_repeats(texts):
+    """Compares every run of lines of every text with all runs that begin earlier."""
+    lines = [[(k, x.strip(" ")) for k, x in enumerate((t or "").split("\n")) if x.strip(" ")] for t in texts]
+    holding = Counter(x for text in lines for x in {x for _, x in text})
+    seen, out = set(), []
+    for text, own in zip(texts, lines, strict=True):
+        gone = set()
+        for a in range(len(own)):
+            runs = [own[a:b] for b in range(a + 1, len(own) + 1)]
+            for run in runs:
+                long = len(run) >= RUN or len(run) == len(own) or sum(len(x.split()) for _, x in run) >= WORDS
+                if tuple(x for _, x in run) in seen and (long or len(run) == 1 and holding[run[0][1]] >= DOCUMENTS):
+                    gone |= {k for k, _ in run}
+            seen |= {tuple(x for _, x in run) for run in runs}
+        out.append(None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone))
+    return out
+
+
 def test_repeated_lines_equal_a_scan_in_order(docs, rows):
-    seen, expected = set(), {}
-    for i, text, *_ in rows:
-        lines = [(k, x.strip(" ")) for k, x in enumerate((text or "").split("\n")) if x.strip(" ")]
-        n, gone = min(RUN, len(lines)), set()
-        for k in range(len(lines) - n + 1 if n else 0):
-            window = tuple(x for _, x in lines[k:k + n])
-            if window in seen:
-                gone |= {at for at, _ in lines[k:k + n]}
-            seen.add(window)
-        expected[i] = None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
-    assert got == expected
+    assert got == dict(enumerate(without_repeats([r[1] for r in rows])))
     assert sum(got[i] != t for i, t, *_ in rows) > 10
 
 
+def test_repeats_among_other_lines_go(spark):
+    paragraph = " ".join(f"w{i}" for i in range(60))
+    texts = [f"own {i}\n{paragraph}\nother {i}\nall rights reserved\nlast {i}" for i in range(DOCUMENTS)]
+    texts += ["new\nseen twice\nrare words here\nend", "fresh\nseen twice\nunlike it", "seen twice", "漢字" * WORDS + "\na", "b\n" + "漢字" * WORDS]
+    rng = random.Random(5)
+    texts += ["\n".join(rng.choice(["a", "b c", "d e f g", "", " h i j k l m "]) for _ in range(rng.randrange(9))) for _ in range(60)]
+    got = [r.text for r in drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got[0] == texts[0]
+    assert got[1:DOCUMENTS] == [f"own {i}\nother {i}\nlast {i}" for i in range(1, DOCUMENTS)]
+    assert got[DOCUMENTS:DOCUMENTS + 5] == [*texts[DOCUMENTS:DOCUMENTS + 2], "", texts[DOCUMENTS + 3], "b"]
+    assert got[DOCUMENTS + 5:] == without_repeats(texts)[DOCUMENTS + 5:]
+
+
 def test_leaks_are_the_documents_that_hold_an_item(spark, rows):
     items = [(0, rows[10][1].replace("\n", ". ").upper()), (1, rows[30][1]), (2, None), (3, ""), (4, "unheard of words. In no text!")]
     held = spark.createDataFrame([(r[0], f"before, {r[1]}; after " * (1 + r[0] % 2)) for r in rows] + [(None, items[1][1])], "doc_id long, text string")
