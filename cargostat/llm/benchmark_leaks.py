@@ -17,7 +17,7 @@ from cargostat.llm.words import PUNCTUATION, WordHasher, shingles
 K1, B = 1.2, 0.75
 #: Share of the score an item gives itself that a passage must reach to be looked at.
 LEAST_SCORE = 0.5
-#: Share of the five-word shingles of question and of answer that must stand in the passage.
+#: Share of question and of answer that must stand in the passage: of five-word shingles, or of words in their order.
 LEAST_OVERLAP = 0.75
 SHINGLE = 5
 ITEMS_A_BLOCK = 8
@@ -40,6 +40,25 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
+def _words_in_order(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the part left after the fewest changed, missing or added words that turn it into a stretch of the passage."""
+    at = np.arange(len(passage) + 1)
+    edits = np.zeros(len(passage) + 1, np.int64)
+    for word in part:
+        changed = np.append(edits[0] + 1, np.minimum(edits[:-1] + (passage != word), edits[1:] + 1))
+        edits = np.minimum.accumulate(changed - at) + at
+    return 1 - edits.min() / len(part)
+
+
+def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
+    """One changed word breaks five shingles, most of a short part, so words in order count where shingles fail."""
+    n = min(SHINGLE, len(part))
+    share = float(np.isin(shingles(part, n), shingles(passage, n)).mean()) if n else 1.0
+    if share < LEAST_OVERLAP <= np.isin(part, passage).mean():
+        share = max(share, float(_words_in_order(part, passage)))
+    return share
+
+
 class ItemIndex:
     """Scores are shares of the item's score with itself, so one threshold serves all items.
 
@@ -115,16 +134,10 @@ class ItemIndex:
                     score = self.shares[i][np.isin(self.terms[i], passage)].sum()
                     if score < LEAST_SCORE:
                         continue
-                    overlap = [self._overlap(part[i], passage) for part in (self.questions, self.answers)]
+                    overlap = [_overlap(part[i], passage) for part in (self.questions, self.answers)]
                     if min(overlap) >= LEAST_OVERLAP:
                         yield first + doc, self.ids[i], float(score), *overlap
 
-    @staticmethod
-    def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
-        n = min(SHINGLE, len(part))
-        return float(np.isin(shingles(part, n), shingles(passage, n)).mean()) if n else 1.0
-
-
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Test items (item_id, text) whose question and answer both stand in a document (doc_id, text).
 

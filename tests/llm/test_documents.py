@@ -121,6 +121,15 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, rows):
     assert all(i in (0, 1) for _, i in got) and all(d is None or abs(d - (10 if i == 0 else 30)) < 8 for d, i in got)
 
 
+def test_leaks_with_one_changed_word(spark):
+    question, answer = [f"q{i}" for i in range(20)], [f"a{i}" for i in range(7)]
+    copies = [[*question[:i], "new", *question[i + 1:], *answer] for i in range(20)] + [[*question, *answer[:i], "new", *answer[i + 1:]] for i in range(7)]
+    others = [[*question, *answer[::-1]], [*question, *answer[:4]], [*question[:9], *answer]]
+    held = spark.createDataFrame([(i, " ".join(["before", *x, "after"])) for i, x in enumerate(copies + others)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(question) + "? " + " ".join(answer)), (2, "something else. Not held")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(held, items).collect()} == {(i, 1) for i in range(len(copies))}
+
+
 def test_shards_are_whole_gapless_and_grow_into_the_new_one(docs, rows, tmp_path):
     out = shuffle_into_shards(docs, text_bytes(), shards=5, bucket_bytes=4_000)
     assert out.columns == [c for c in docs.columns if c != "shard"] + ["shard", "slot"]
