@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargostat.llm.frames import read
+from cargostat.llm.frames import keep_result, read
 from cargostat.llm.words import PUNCTUATION, WordHasher, shingles
 
 K1, B = 1.2, 0.75
@@ -59,6 +60,16 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return share
 
 
+class Statistics(NamedTuple):
+    """Of all items with words, also those of other indexes: number, mean and greatest length, and how many hold each term."""
+
+    items: int
+    usual: float
+    longest: int
+    terms: np.ndarray
+    holding: np.ndarray
+
+
 class ItemIndex:
     """Scores are shares of the item's score with itself, so one threshold serves all items.
 
@@ -67,7 +78,7 @@ class ItemIndex:
     share of each block of items, which bounds a passage's score for a block before any item is scored.
     """
 
-    def __init__(self, items: Sequence[tuple[int, str]]):
+    def __init__(self, items: Sequence[tuple[int, str]], known: Statistics):
         self.hasher = WordHasher(PUNCTUATION)
         texts = [t or "" for _, t in items]
         words = self._words(texts)
@@ -75,14 +86,12 @@ class ItemIndex:
         parts = [question_and_answer(t) for t, w in zip(texts, words, strict=True) if len(w)]
         self.questions, self.answers = self._words([q for q, _ in parts]), self._words([a for _, a in parts])
         words = [w for w in words if len(w)]
-        self.longest = max(map(len, words), default=1)
+        self.longest = known.longest
         counted = [np.unique(w, return_counts=True) for w in words]
-        terms, n = np.unique(np.concatenate([t for t, _ in counted] or [np.zeros(0, np.uint64)]), return_counts=True)
-        idf = np.log1p((len(words) - n + 0.5) / (n + 0.5))
-        usual = sum(map(len, words)) / max(len(words), 1)
+        terms, idf = known.terms, np.log1p((known.items - known.holding + 0.5) / (known.holding + 0.5))
         self.terms, self.shares, self.rest, rows = [], [], np.zeros(len(words)), []
         for i, ((t, tf), w) in enumerate(zip(counted, words, strict=True)):
-            score = idf[np.searchsorted(terms, t)] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(w) / usual))
+            score = idf[np.searchsorted(terms, t)] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(w) / known.usual))
             share = score / score.sum()
             self.terms.append(t)
             self.shares.append(share)
@@ -138,6 +147,13 @@ class ItemIndex:
                     if min(overlap) >= LEAST_OVERLAP:
                         yield first + doc, self.ids[i], float(score), *overlap
 
+def _item_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hasher = WordHasher(PUNCTUATION)
+    for batch in batches:
+        words = [w[a:b] for _, w, s in hasher(batch["text"].tolist()) for a, b in zip(s[:-1], s[1:], strict=True)]
+        yield pd.DataFrame({"part": batch["part"], "length": [len(w) for w in words], "terms": [np.unique(w).view(np.int64) for w in words]})
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Test items (item_id, text) whose question and answer both stand in a document (doc_id, text).
 
@@ -147,10 +163,18 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     passes = items.count() // ITEMS_AN_INDEX + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    words = keep_result(items.select("part", "text").mapInPandas(_item_terms, "part long, length long, terms array<long>"))
+    count, usual, longest = words.where("length > 0").agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    terms = words.select("part", F.explode("terms").alias("term"))
+    holding = keep_result(terms.groupBy("term").agg(F.count("*").alias("holding"), F.collect_set("part").alias("parts")))
     found = []
     for i in range(passes):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).orderBy("item_id", "text").collect()
-        index = ItemIndex([tuple(r) for r in held])
+        held = items.where(F.col("part") == i).orderBy("item_id", "text").select("item_id", "text").collect()
+        own = holding.where(F.array_contains("parts", F.lit(i).cast("long"))).select("term", "holding").toPandas()
+        own = own.assign(term=own["term"].to_numpy(np.int64).view(np.uint64)).sort_values("term")
+        index = ItemIndex([tuple(r) for r in held], Statistics(
+            count, usual or 1.0, longest or 1, own["term"].to_numpy(np.uint64), own["holding"].to_numpy(np.int64)))
 
         def search(batches: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -130,6 +130,19 @@ def test_leaks_with_one_changed_word(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(held, items).collect()} == {(i, 1) for i in range(len(copies))}
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, rows, monkeypatch):
+    texts = [r[1] for r in rows if r[1] and len(r[1]) > 100][1::8]
+    items = spark.createDataFrame([(i, t[:60 + 40 * i]) for i, t in enumerate(texts)] + [(99, ""), (98, None)], "item_id long, text string")
+    held = spark.createDataFrame([(r[0], r[1]) for r in rows], "doc_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id): pytest.approx(tuple(r)[2:]) for r in benchmark_leaks(held, items).collect()}
+
+    whole = found()
+    monkeypatch.setattr("cargostat.llm.benchmark_leaks.ITEMS_AN_INDEX", 4)
+    assert len(whole) > 10 and {k: v.expected for k, v in found().items()} == whole
+
+
 def test_shards_are_whole_gapless_and_grow_into_the_new_one(docs, rows, tmp_path):
     out = shuffle_into_shards(docs, text_bytes(), shards=5, bucket_bytes=4_000)
     assert out.columns == [c for c in docs.columns if c != "shard"] + ["shard", "slot"]
