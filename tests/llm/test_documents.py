@@ -12,6 +12,7 @@ from cargostat.llm.near_duplicates import near_duplicate_classes
 from cargostat.llm.repeated_lines import DOCUMENTS, RUN, WORDS, drop_repeated_lines
 from cargostat.llm.shuffled_shards import shard_of, shuffle_into_shards, text_bytes, write_shards
 from cargostat.llm.source_mixing import mix_sources, temperature_weights, words_of
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, drop_toxic
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, shard int, component string"
 
@@ -175,3 +176,18 @@ def test_mixture_keeps_every_document_and_meets_its_weights(docs):
         assert got[source] / sum(got.values()) == pytest.approx(weight, rel=0.03)
     blocks = {r[0]: r[1] for r in mixed.groupBy("block").agg(F.sum("tokens")).collect()}
     assert len(blocks) > 3 and max(blocks.values()) < 1.5 * min(blocks.values())
+
+
+def test_stages_remove_rows_not_ids(spark, tmp_path):
+    """The insult and the test item are made up."""
+    a, b, item = (" ".join(f"{x}{i}" for i in range(30)) for x in "abq")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def left(stage, rows):
+        return sorted(map(tuple, stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()), key=str)
+
+    assert left(drop_near_duplicates, [(5, a), (5, b), (1, b), (9, a), (None, a), (7, item), (7, item), (None, None)]) == [
+        (1, b), (5, a), (7, item), (None, None)]
+    assert left(drop_toxic, [(None, "you are an idiot"), (5, "you are an idiot"), (5, a), (None, b)]) == [(5, a), (None, b)]
+    assert left(drop_benchmark_leaks, [(None, item), (5, item), (5, a), (None, b)]) == [(5, a), (None, b)]
