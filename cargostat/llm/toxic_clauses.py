@@ -1,13 +1,14 @@
 """Toxicity by a weighted finite-state grammar: insults and threats count by the clause they stand in.
 
-One automaton finds insult stems and threats, whose weights are learnt from labelled documents. The
-words of their clause then drive small transducers for target, negation and reported speech; the
-clause's weight is that of the class in which they end, also learnt.
+One automaton finds insult stems and threats, whose weights are learnt from labelled documents. Word
+lists then tell whether their clause has a target, a negation and reported speech; the weight of each
+such class of clauses is also learnt.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -41,12 +42,19 @@ PRIOR = {(threat, target, negated, reported): max(0.05, (0.5 if threat else 0.9)
 PRIOR_WORTH = 4
 
 
-def read_clause(words: Sequence[str], at: int, threat: int) -> tuple[int, int, int, int]:
-    """Class of a clause whose insult or threat is word `at`: a negation reaches three words ahead, a report to the clause's end."""
-    target = any(w in TARGETS for w in words)
-    negated = any(w in NEGATIONS for w in words[max(0, at - 3):at])
-    reported = any(w in REPORTS for w in words[:at])
-    return threat, int(target), int(negated), int(reported)
+class Clause:
+    """Words of text[start:end], read once for all insults and threats in it."""
+
+    def __init__(self, text: str, start: int, end: int):
+        found = list(WORD.finditer(text, start, end))
+        self.starts, self.words = [m.start() for m in found], [m.group() for m in found]
+        self.target = int(any(w in TARGETS for w in self.words))
+        self.report = next((i for i, w in enumerate(self.words) if w in REPORTS), len(self.words))
+
+    def kind(self, start: int, threat: int) -> tuple[int, int, int, int]:
+        """Class for an insult or threat that begins at `start`: a negation reaches three words ahead, a report to the clause's end."""
+        at = bisect_left(self.starts, start)
+        return threat, self.target, int(any(w in NEGATIONS for w in self.words[max(0, at - 3):at])), int(self.report < at)
 
 
 @dataclass
@@ -87,13 +95,13 @@ class Grammar:
                     continue
                 if weight > found.get((start, threat), 0):
                     found[start, threat] = weight
-        out = []
+        out, read = [], {}
+        ends = [m.start() for m in CLAUSE_ENDS.finditer(text)] if found else []
         for (start, threat), weight in found.items():
-            before = text[max(0, start - 400):start]
-            ends = list(CLAUSE_ENDS.finditer(before))
-            before = WORD.findall(before[ends[-1].end():] if ends else before)
-            after = WORD.findall(CLAUSE_ENDS.split(text[start:start + 400], maxsplit=1)[0])
-            kind = read_clause(before + after, len(before), threat)
+            n = bisect_left(ends, start)
+            if n not in read:
+                read[n] = Clause(text, ends[n - 1] + 1 if n else 0, ends[n] if n < len(ends) else len(text))
+            kind = read[n].kind(start, threat)
             if not threat or kind[1]:
                 out.append((weight, kind))
         return out

@@ -99,6 +99,14 @@ def test_grammar_reads_clauses_and_learns_stems(spark):
     assert [r.score > 0.7 for r in scores] == [False, True, False]
 
 
+def test_clauses_are_read_to_their_ends():
+    """The insults are made up."""
+    filler = "word " * 200
+    for text, kind in ((f"she said {filler}idiot", (0, 1, 0, 1)), (f"idiot {filler}you", (0, 1, 0, 0)), (f"you said. {filler}idiot {filler}, you", (0, 0, 0, 0))):
+        assert [k for _, k in Grammar().clauses(text)] == [kind]
+    assert [k for _, k in Grammar().clauses(f"kill {filler}him")] == [(1, 1, 0, 0)]
+
+
 def test_held_out_labels_are_predicted(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     got = document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
