@@ -8,7 +8,9 @@ words and a checksum of its ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -93,10 +95,16 @@ def _segment(doc_ids: list[int], ids: list[np.ndarray]) -> dict:
 class ChunkTokenizer:
     """Ids of whole texts, each distinct run of characters between ASCII white space encoded once.
 
-    Right for tokenizers that drop white space and never join across it, as the word-level one does.
+    Right for tokenizers that ignore letter case, drop white space and never join words across it or with
+    punctuation, as the word-level one does. The runs seen last are remembered, so frequent words stay.
     """
 
-    HELD = 1_000_000
+    HELD = 500_000
+    ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+    #: Words of small Latin letters, for which the tokenizer's model can be asked directly.
+    LATIN = re.compile(f"[a-z{ACCENTED}]+").fullmatch
+    #: Punctuation that may follow them; an apostrophe may belong to the word.
+    MARKS = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -106,25 +114,57 @@ class ChunkTokenizer:
         self.between, token = max(self.tokenizer.get_added_tokens_decoder().items())
         self.token = token.content
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        #: How the model spells letters.
+        self.spelling = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in self.ACCENTED})
 
     def __call__(self, text: str | None) -> np.ndarray:
         data = (text or "").encode("utf-8", "replace")
         if b"<" in data:  # may hold the special token itself, which counts only in its own letter case
             return np.array(self.tokenizer.encode(data.decode(), add_special_tokens=False).ids, np.uint32)
         chunks = data.lower().split()
-        known = self.known
-        new = {c for c in chunks if c not in known}
-        if new:
-            if len(known) > self.HELD:
-                known = self.known = {}
-                new = set(chunks)
-            joined = b"".join([c + b" " + self.token.encode() + b" " for c in new]).decode()
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-            coded, at = ids.tobytes(), 0
-            for chunk, end in zip(new, np.flatnonzero(ids == self.between).tolist(), strict=True):
-                known[chunk] = coded[4 * at:4 * end]
-                at = end + 1
-        return np.frombuffer(b"".join([known[c] for c in chunks]), np.uint32)
+        if len(self.known) > self.HELD:
+            self.known, self.older = {}, self.known
+        ids = list(map(self.known.get, chunks))
+        if None in ids:
+            self._learn({c for c, known in zip(chunks, ids, strict=True) if known is None})
+            ids = map(self.known.__getitem__, chunks)
+        return np.frombuffer(b"".join(ids), np.uint32)
+
+    def _learn(self, new: set[bytes]) -> None:
+        known, older, tokenize = self.known, self.older, self.tokenizer.model.tokenize
+        tailed, rest = [], set()
+        for chunk in new:
+            if chunk in older:
+                known[chunk] = older[chunk]
+                continue
+            word = chunk.rstrip(self.MARKS)
+            if word not in known or len(word) < len(chunk):
+                if word.isalpha():
+                    spelt = word.decode()
+                elif self.LATIN(word.decode()):
+                    spelt = word.decode().translate(self.spelling)
+                else:
+                    rest.add(chunk)
+                    continue
+                if word not in known:
+                    known[word] = array("I", [token.id for token in tokenize(spelt)]).tobytes()
+                if len(word) < len(chunk):
+                    tailed.append((chunk, word, chunk[len(word):]))
+        self._encode(rest | {tail for _, _, tail in tailed if tail not in known})
+        for chunk, word, tail in tailed:
+            known[chunk] = known[word] + known[tail]
+
+    def _encode(self, chunks: set[bytes]) -> None:
+        """By the whole tokenizer, many in one call."""
+        if not chunks:
+            return
+        joined = b"".join([c + b" " + self.token.encode() + b" " for c in chunks]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        coded, at = ids.tobytes(), 0
+        for chunk, end in zip(chunks, np.flatnonzero(ids == self.between).tolist(), strict=True):
+            self.known[chunk] = coded[4 * at:4 * end]
+            at = end + 1
 
 
 @lru_cache(maxsize=1)
