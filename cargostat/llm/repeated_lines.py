@@ -17,12 +17,23 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
 
+def word_count(line: Column) -> Column:
+    """Words of a trimmed line. Single blanks are counted where nothing else parts its words, as that is far cheaper."""
+    odd = F.contains(line, F.lit("  "))
+    for blank in "\t\x0b\f\r":
+        odd = odd | F.contains(line, F.lit(blank))
+    spaced = (F.octet_length(line) == F.length(line)) | ~line.rlike(f"[{UNSPACED}]")
+    blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(~odd & spaced, blanks + 1).otherwise(F.regexp_count(line, F.lit(WORD)))
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that stand more than once, in order, for each document; `at` counts its lines without the blank ones."""
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.trim(line).alias("text"))), lambda x: x["text"] != "")
     lines = docs.select("doc_id", "copy", lines.alias("lines")).select("doc_id", "copy", F.size("lines").alias("size"), F.posexplode("lines").alias("at", "x")).select(
-        "doc_id", "copy", "size", "at", "x.line", F.xxhash64("x.text").alias("hash"), F.regexp_count("x.text", F.lit(WORD)).alias("words"))
-    repeated = lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+        "doc_id", "copy", "size", "at", "x.line", F.xxhash64("x.text").alias("hash"), word_count(F.col("x.text")).alias("words"))
+    # Kept first: a join on the key of an aggregation in the same plan can't split a very common line among tasks.
+    repeated = keep_result(lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
     return lines.join(repeated, "hash").groupBy("doc_id", "copy", "size").agg(
         F.sort_array(F.collect_set(F.struct("at", "line", "hash", "words"))).alias("lines"))
 
