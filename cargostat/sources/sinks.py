@@ -78,6 +78,13 @@ def publish_view(df: DataFrame, name: str, columns: dict[str, str]) -> DataFrame
     return out.sparkSession.table(name)
 
 
+def publish_table(spark: SparkSession, name: str, folder: str, columns: list[tuple[str, str, str]]) -> None:
+    """Register a catalog view over a written Parquet folder with declared columns (name, source column, type)."""
+    selected = ", ".join(f"CAST(`{source}` AS {kind}) AS `{out}`" for out, source, kind in columns)
+    path = folder.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA COMPENSATION AS SELECT {selected} FROM parquet.`{path}`")
+
+
 def add_audit_columns(df: DataFrame, run_ts=None, source_id: int | None = None,
                       run_id: int | None = None) -> DataFrame:
     """Run id (run time as a yyyyMMddHHmmss bigint unless given), deleted flag and load times."""
