@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from functools import lru_cache
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -90,11 +92,16 @@ def promise_to_utc(ts: str | Column, rules: Rules = DEFAULT_RULES) -> Column:
     return zone_to_utc(ts, rules.home_zone)
 
 
+@lru_cache(maxsize=1)
+def known_zones() -> list[str]:
+    return sorted(z for z in available_timezones() if z[0].isupper())
+
+
 def usable_zone(zone: str | Column, rules: Rules = DEFAULT_RULES, min_len: int = 0) -> Column:
-    """True when a zone column holds a zone name rather than NULL or sentinel text."""
+    """True when a zone column holds the name of a known zone rather than NULL, sentinel text or anything else."""
     z = col(zone)
     cond = z.isNotNull() & ~z.isin(*rules.zone_sentinels) & ~F.upper(z).isin(
-        *[s.upper() for s in rules.zone_sentinels])
+        *[s.upper() for s in rules.zone_sentinels]) & z.isin(*known_zones())
     if min_len:
         cond = cond & (F.length(z) > min_len)
     return cond

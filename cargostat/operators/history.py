@@ -39,12 +39,13 @@ def line_order_struct() -> Column:
     return F.struct(F.col("event_ts"), kind_rank().alias("k"), F.col("history_id"))
 
 
-def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES, notes: tuple[str, ...] = ()) -> DataFrame:
     """Stack CREATE events and matched history UPDATE events, hash-partitioned by line.
 
     Besides the log columns the result carries, per event, the line's own
     source (`line_source_id`) and its final request and promise
-    (`current_request_ts`, `current_promise_ts`, the promise converted to UTC).
+    (`current_request_ts`, `current_promise_ts`, the promise converted to UTC), and `notes`,
+    further text columns of history.
     """
     base = lines.select(
         KEY, "line_key", "order_number", F.col("source_id").alias("line_source_id"),
@@ -58,7 +59,7 @@ def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAUL
         F.lit(None).cast("string").alias("reason_code"), F.lit(None).cast("string").alias("user_name"),
         F.lit(0).alias("change_counter"), F.col("source_id").alias("line_source_id"),
         F.col("request_ts").alias("current_request_ts"),
-        promise_to_utc("promise_ts", rules).alias("current_promise_ts"),
+        promise_to_utc("promise_ts", rules).alias("current_promise_ts"), *[F.lit(None).cast("string").alias(n) for n in notes],
     )
     # One scan and one shuffle of history: each row offers its candidate keys ("K" + line_key for
     # legacy lines, "I" + line id for the others) and meets a single key table of the lines, so a
@@ -67,7 +68,7 @@ def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAUL
                                   F.concat(F.lit("I"), F.col(KEY).cast("string"))), lambda k: k.isNotNull())
     h = history.select(
         F.explode(candidates).alias("match_key"), "history_id", F.col("source_id").alias("h_source_id"),
-        "event_ts", "request_ts", "promise_ts", "ordered_qty", "reason_code", "user_name",
+        "event_ts", "request_ts", "promise_ts", "ordered_qty", "reason_code", "user_name", *notes,
     )
     legacy = F.col("line_source_id") == rules.legacy_source_id
     keyed = base.filter(F.col("line_source_id").isNotNull()).withColumn(
@@ -78,7 +79,7 @@ def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAUL
         KEY, "history_id", "line_key", "order_number", F.col("h_source_id").alias("source_id"),
         F.lit(UPDATE).alias("event_kind"), "event_ts", "request_ts", "promise_ts", "ordered_qty",
         "reason_code", "user_name", F.lit(1).alias("change_counter"), "line_source_id",
-        "current_request_ts", "current_promise_ts",
+        "current_request_ts", "current_promise_ts", *notes,
     )
     log = creates.unionByName(updates).repartition(KEY)
     # History rows sharing a history_id are exact copies: one change.

@@ -22,6 +22,25 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
     return df.join(right, df[left_key] == right["__k"], how).drop("__k")
 
 
+def spread_lookup(df: DataFrame, dim: DataFrame, keys: dict[str, str], columns: dict[str, str],
+                  null_safe: bool = False, by: str = "fulfilment_line_id", parts: int = 8) -> DataFrame:
+    """A left join for keys (left name -> dimension name) that a large share of the rows have in common or lack.
+
+    Each row of `df` meets one of `parts` copies of its dimension row, chosen by a hash of column `by`, so
+    rows of one key, or without a key, are dealt to many tasks. The dimension should be narrow and
+    have one row for each key. With `null_safe`, NULL keys match each other.
+    """
+    right = dim.select(*[F.col(r).alias(f"__k{i}") for i, r in enumerate(keys.values())],
+                       *[F.col(c).alias(a) for c, a in columns.items()],
+                       F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("__copy"))
+    condition = F.col("__part") == F.col("__copy")
+    for i, name in enumerate(keys):
+        one, other = F.col(name), F.col(f"__k{i}")
+        condition = condition & (one.eqNullSafe(other) if null_safe else one == other)
+    dealt = df.withColumn("__part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    return dealt.join(right, condition, "left").drop("__part", "__copy", *[f"__k{i}" for i in range(len(keys))])
+
+
 def surrogate(code: str, found: str) -> Column:
     """-2 when the code is NULL, -1 when its lookup found nothing, else the surrogate found."""
     return F.when(F.col(code).isNull(), F.lit(MISSING_KEY)).otherwise(F.coalesce(found, F.lit(UNMATCHED_KEY))).cast("bigint")
@@ -49,17 +68,18 @@ def resolve_destination_key(lines: DataFrame, headers: DataFrame, sites: DataFra
                  "header_id", "header_id", {"bill_to_site": "bill_to_site"})
     out = lookup(out, sites, "ship_to_site", "site_code", {"site_sk": "ship_sk"})
     out = lookup(out, sites, "bill_to_site", "site_code", {"site_sk": "bill_sk"})
+    return out.select("fulfilment_line_id", *[e.alias(n) for n, e in destination_columns().items()])
+
+
+def destination_columns(ship: str = "ship_sk", bill: str = "bill_sk") -> dict[str, Column]:
+    """Destination key and where it came from, over a row with both site codes and the keys found for them."""
     both_null = F.col("ship_to_site").isNull() & F.col("bill_to_site").isNull()
-    return out.select(
-        "fulfilment_line_id",
-        F.when(both_null, F.lit(MISSING_KEY).cast("bigint"))
-        .otherwise(F.coalesce("ship_sk", "bill_sk", F.lit(UNMATCHED_KEY).cast("bigint")))
-        .alias("destination_sk"),
-        F.when(both_null, F.lit(None).cast("string"))
-        .when(F.col("ship_sk").isNotNull(), F.lit("SHIP_TO"))
-        .when(F.col("bill_sk").isNotNull(), F.lit("BILL_TO"))
-        .alias("destination_source"),
-    )
+    return {
+        "destination_sk": F.when(both_null, F.lit(MISSING_KEY).cast("bigint"))
+        .otherwise(F.coalesce(ship, bill, F.lit(UNMATCHED_KEY).cast("bigint"))),
+        "destination_source": F.when(both_null, F.lit(None).cast("string"))
+        .when(F.col(ship).isNotNull(), F.lit("SHIP_TO")).when(F.col(bill).isNotNull(), F.lit("BILL_TO")),
+    }
 
 
 def week_days(weeks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from cargostat.config import DEFAULT_RULES, Rules
 from cargostat.functions.columns import (
     crc32_key, date_key, is_cancelled, join_key, norm, parse_whole_number, time_key, wall_clock, yn,
 )
-from cargostat.operators.lookups import lookup
+from cargostat.operators.lookups import lookup, spread_lookup
 
 KEY = "fulfilment_line_id"
 
@@ -42,13 +42,16 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     return lines.select(KEY, *[e.alias(n) for n, e in line_amounts_columns().items()])
 
 
+def line_quantity_columns() -> dict:
+    return {
+        "sales_qty": F.col("ordered_qty"),
+        "total_ordered_qty": F.coalesce("ordered_qty", F.lit(0.0)) + F.coalesce("cancelled_qty", F.lit(0.0)),
+        "invoiced_qty": F.abs("shipped_qty"),
+    }
+
+
 def line_quantities(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        KEY,
-        F.col("ordered_qty").alias("sales_qty"),
-        (F.coalesce("ordered_qty", F.lit(0.0)) + F.coalesce("cancelled_qty", F.lit(0.0))).alias("total_ordered_qty"),
-        F.abs("shipped_qty").alias("invoiced_qty"),
-    )
+    return lines.select(KEY, *[e.alias(n) for n, e in line_quantity_columns().items()])
 
 
 def line_flag_columns(rules: Rules = DEFAULT_RULES) -> dict:
@@ -91,7 +94,7 @@ def with_active_holds(lines: DataFrame, holds: DataFrame, as_of: _dt.datetime |
                   .agg(F.count("*").alias("__n_order"), F.max("updated_ts").alias("__u_order")))
     on_line = (active.filter(F.col(KEY).isNotNull()).groupBy("header_id", KEY)
                .agg(F.count("*").alias("__n_line"), F.max("updated_ts").alias("__u_line")))
-    df = lines.join(order_wide, "header_id", "left").join(on_line, ["header_id", KEY], "left")
+    df = spread_lookup(lines, order_wide, {"header_id": "header_id"}, {"__n_order": "__n_order", "__u_order": "__u_order"}).join(on_line, ["header_id", KEY], "left")
     n = F.coalesce("__n_order", F.lit(0)) + F.coalesce("__n_line", F.lit(0))
     return df.withColumns({"active_holds": n.cast("bigint"), "last_hold_update_ts": F.greatest("__u_order", "__u_line")}) \
         .drop("__n_order", "__n_line", "__u_order", "__u_line")
@@ -154,17 +157,21 @@ def convert_units(lines: DataFrame, products: DataFrame, null_as_zero: bool = Tr
     return df.select(KEY, *[e.alias(n) for n, e in unit_columns(null_as_zero).items()])
 
 
-def root_line_amounts(lines: DataFrame) -> DataFrame:
+def root_amount_columns() -> dict:
     """Amounts shown only on root lines so split lines are not counted twice."""
     amounts = line_amounts_columns()
     root_id = F.coalesce("root_line_id", KEY)
     is_root = root_id == F.col(KEY)
-    return lines.select(
-        KEY, root_id.alias("root_id"), yn(is_root).alias("root_flag"),
-        F.when(is_root, amounts["net_amount"]).alias("root_net_amount"),
-        F.when(is_root, amounts["list_amount"]).alias("root_list_amount"),
-        F.when(is_root, amounts["list_amount"] - amounts["net_amount"]).alias("root_discount_amount"),
-    )
+    return {
+        "root_id": root_id, "root_flag": yn(is_root),
+        "root_net_amount": F.when(is_root, amounts["net_amount"]),
+        "root_list_amount": F.when(is_root, amounts["list_amount"]),
+        "root_discount_amount": F.when(is_root, amounts["list_amount"] - amounts["net_amount"]),
+    }
+
+
+def root_line_amounts(lines: DataFrame) -> DataFrame:
+    return lines.select(KEY, *[e.alias(n) for n, e in root_amount_columns().items()])
 
 
 def margin_columns(rules: Rules = DEFAULT_RULES) -> dict:
@@ -218,12 +225,15 @@ def sales_territory(lines: DataFrame, sites: DataFrame, plants: DataFrame, rules
     return df.select(KEY, territory(rules).alias("territory"))
 
 
+def date_time_key_columns() -> dict:
+    out = {}
+    for name in ("created", "request", "promise", "ship_confirm"):
+        out |= {f"{name}_date_key": date_key(f"{name}_ts"), f"{name}_time_key": time_key(f"{name}_ts")}
+    return out
+
+
 def date_time_keys(lines: DataFrame) -> DataFrame:
-    cols = []
-    for name, ts in (("created", "created_ts"), ("request", "request_ts"), ("promise", "promise_ts"),
-                     ("ship_confirm", "ship_confirm_ts")):
-        cols += [date_key(ts).alias(f"{name}_date_key"), time_key(ts).alias(f"{name}_time_key")]
-    return lines.select(KEY, *cols)
+    return lines.select(KEY, *[e.alias(n) for n, e in date_time_key_columns().items()])
 
 
 def line_hash_key(lines: DataFrame) -> DataFrame:

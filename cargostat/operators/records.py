@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargostat.operators.lookups import lookup
+from cargostat.operators.lookups import lookup, spread_lookup
 
 KEY = "fulfilment_line_id"
 SLOTS = ("text_1", "text_2", "text_3")
@@ -43,7 +43,7 @@ def with_context_attributes(lines: DataFrame, records: DataFrame) -> DataFrame:
     of_order = known.where(partner & F.col(KEY).isNull()).groupBy("header_id").agg(F.max(entry).alias("o"))
     of_line = known.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.max(F.when(partner, entry)).alias("p"), F.max(F.when(~partner, entry)).alias("u"))
-    df = lookup(lines, of_order, "header_id", "header_id", {"o": "__order"})
+    df = spread_lookup(lines, of_order, {"header_id": "header_id"}, {"o": "__order"})
     df = lookup(df, of_line, KEY, KEY, {"p": "__partner", "u": "__update"})
     names = {"__order": ("order_partner", "order_department", "order_document"),
              "__partner": ("line_partner", "line_department", "line_document"),

@@ -17,7 +17,7 @@ from cargostat.functions.columns import (
     home_day, is_cancelled, norm, parse_decimal_attribute, parse_numeric_attribute, shift_to_row_zone,
     usable_zone, utc_to_zone, next_business_day, yn, zone_to_zone,
 )
-from cargostat.operators.lookups import lookup
+from cargostat.operators.lookups import lookup, spread_lookup
 
 KEY = "fulfilment_line_id"
 
@@ -76,7 +76,7 @@ def line_context(lines: DataFrame, sites: DataFrame | None = None, plants: DataF
     if headers is not None:
         df = with_header_columns(df, headers)
     if corrections is not None:
-        df = lookup(df, corrections, "delivery_id", "delivery_id", {"arrival_ts": "fix_arrival_ts"})
+        df = spread_lookup(df, corrections, {"delivery_id": "delivery_id"}, {"arrival_ts": "fix_arrival_ts"})
     return df
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cargostat.config import DEFAULT_RULES
 from cargostat.functions.columns import wall_clock
 from cargostat.operators import history as H
+from cargostat.operators.lookups import spread_lookup
 from cargostat.plans.service_metrics import change_log, inputs_from_tables, service_frames
 from cargostat.sources.tables import Tables
 
@@ -74,8 +75,8 @@ def flag_supplier_change(spark: SparkSession, folder: str) -> DataFrame:
 def first_reschedule_reason(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
     per_order = H.order_first_reason(log)
-    return log.select(*EVENT_KEY, "order_number").join(per_order, "order_number", "left") \
-        .select(*EVENT_KEY, "order_number", "order_first_reason")
+    return spread_lookup(log.select(*EVENT_KEY, "order_number"), per_order, {"order_number": "order_number"},
+                         {"order_first_reason": "order_first_reason"}).select(*EVENT_KEY, "order_number", "order_first_reason")
 
 
 def shortage_reason(spark: SparkSession, folder: str) -> DataFrame:

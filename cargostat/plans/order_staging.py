@@ -12,7 +12,8 @@ from cargostat.functions.columns import crc32_key
 from cargostat.operators import orders as O
 from cargostat.operators import records, references
 from cargostat.operators.backlog import past_due_backlog
-from cargostat.operators.lookups import join_order_hierarchy, lookup, surrogate
+from cargostat.operators.links import with_transfer_receipt
+from cargostat.operators.lookups import destination_columns, join_order_hierarchy, lookup, surrogate
 from cargostat.sources.sinks import add_audit_columns, fresh_folder, overwrite_table
 from cargostat.sources.tables import Tables
 
@@ -75,10 +76,13 @@ def staged_lines(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "request_ts", F.coalesce("request_ship_ts", "request_arrival_ts")).drop("request_ship_ts", "request_arrival_ts")
     df = join_order_hierarchy(headers, df).withColumn("freight_terms", F.coalesce("header_freight_terms", "freight_terms"))
     df = df.withColumnsRenamed({f"header_{c}": c for c in (
-        "order_number", "source_id", "order_type", "currency", "ordered_ts", "usd_rate", "reporting_rate", "address_site")})
+        "order_number", "source_id", "order_type", "currency", "ordered_ts", "usd_rate", "reporting_rate", "address_site", "bill_to_site")})
+    df = lookup(df, O.trace_return_origin(df), KEY, KEY, {c: c for c in (
+        "original_line_id", "original_line_number", "original_order_number")})
 
     df = lookup(df, t.customer_sites, "ship_to_site", "site_code", {
         "site_sk": "__site", "country": "site_country", "state": "site_state", "postcode": "ship_to_postcode"})
+    df = lookup(df, t.customer_sites, "bill_to_site", "site_code", {"site_sk": "__bill_site"})
     df = lookup(df, t.plants, "plant_code", "plant_code", {"plant_sk": "__plant", "country": "plant_country", "state": "plant_state"})
     df = lookup(df, t.products, "item_code", "item_code", {
         "item_sk": "__item", "end_customer_code": "end_customer_code", **{f: f for f in O.UNIT_FACTORS.values()}})
@@ -86,7 +90,7 @@ def staged_lines(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = references.with_calendar_keys(df, t.reference_values, t.planning_weeks, DATES)
     df = O.with_active_holds(df, t.order_holds, rules.holds_as_of)
     df = records.with_context_attributes(df, t.order_records)
-    df = lookup(df, records.first_transfer_receipt(t.order_records), "transfer_line_id", "transfer_line_id", {
+    df = lookup(df, with_transfer_receipt(t.source_fulfilments, t.source_lines, t.order_records), KEY, KEY, {
         "receipt_number": "receipt_number", "first_receipt_ts": "first_receipt_ts"})
 
     margin = O.margin_columns(rules)
@@ -94,6 +98,7 @@ def staged_lines(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "site_sk": surrogate("ship_to_site", "__site"), "plant_sk": surrogate("plant_code", "__plant"),
         "item_sk": surrogate("item_code", "__item"), "end_customer_key": O.end_customer_number(rules),
         "line_hash": crc32_key(F.concat_ws("~", "order_number", "line_number")), "territory": O.territory(rules),
+        **destination_columns("__site", "__bill_site"), **O.line_quantity_columns(), **O.root_amount_columns(), **O.date_time_key_columns(),
         **O.line_flag_columns(rules), **O.line_amounts_columns(), **O.unit_columns(), **O.transaction_columns(rules),
         **O.lifecycle_columns(rules), **margin, "margin_usd": margin["margin"] * F.col("usd_rate"),
     }

@@ -9,6 +9,7 @@ tables whose size is bounded by the grouping keys (reasons, month x carrier).
 from __future__ import annotations
 
 import datetime as _dt
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cargostat.operators import service as S
 from cargostat.operators.lookups import lookup
 from cargostat.plans.service_metrics import build_service_metrics as _build_metrics
 from cargostat.plans.service_metrics import inputs_from_tables, service_frames
-from cargostat.sources.sinks import ensure_checkpoint_dir, fresh_folder, overwrite_table, publish_view
+from cargostat.sources.sinks import ensure_checkpoint_dir, fresh_folder, overwrite_table, publish_view, read_state, shared_root, write_state
 from cargostat.sources.tables import Tables
 
 KEY = "fulfilment_line_id"
@@ -34,13 +35,27 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_service_metrics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the per-event service metrics of reportable lines (full overwrite) and read them back."""
+    """Write the per-event service metrics of reportable lines (full overwrite) and read them back.
+
+    Each event carries its history row's comments and demand class, and its line's other columns. The
+    written table is then on record as the latest for these inputs, which the report reads.
+    """
     target = target or fresh_folder(spark, "service_metrics")
-    _, _, metrics = service_frames(inputs_from_tables(Tables(spark, folder)), R, reportable_only=True)
-    overwrite_table(metrics, target)
+    t = Tables(spark, folder)
+    _, _, metrics = service_frames(inputs_from_tables(t), R, reportable_only=True, notes=("comments", "demand_class"))
+    others = [c for c in t.order_lines.columns if c not in metrics.columns]
+    overwrite_table(metrics.join(t.order_lines.select(KEY, *others), KEY), target)
+    builds = _builds(spark, folder)
+    last = read_state(spark, builds)
+    write_state(spark, builds, {"version": last["version"] + 1 if last else 0, "folder": target})
     return spark.read.parquet(target)
 
 
+def _builds(spark: SparkSession, folder: str) -> str:
+    """Where the builds over one input folder are recorded."""
+    return f"{shared_root(spark)}/cargostat/service_metrics/builds-{sha256(folder.rstrip('/').encode()).hexdigest()}"
+
+
 REPORT_COLUMNS = {
     "fulfilment_line_id": "bigint", "history_id": "bigint", "latest_flag": "string",
     "on_time_status": "string", "want_date_status": "string", "in_full_flag": "string",
@@ -75,10 +90,18 @@ def service_metrics_report_view(metrics: DataFrame, sites: DataFrame, plants: Da
 
 
 def service_metrics_report(spark: SparkSession, folder: str, metrics: str | None = None) -> DataFrame:
-    """Publish the reporting view over the written metrics at `metrics`; without a location they are built first."""
+    """Publish the reporting view over the written metrics at `metrics`, or else over those written last.
+
+    Metrics are never computed anew for a report; only where none have been written yet are they built first.
+    """
     t = Tables(spark, folder)
-    written = spark.read.parquet(metrics) if metrics else build_service_metrics(spark, folder)
-    return service_metrics_report_view(written, t.customer_sites, t.plants, t.products)
+    if metrics is None:
+        last = read_state(spark, _builds(spark, folder))
+        if last is None:
+            build_service_metrics(spark, folder)
+            last = read_state(spark, _builds(spark, folder))
+        metrics = last["folder"]
+    return service_metrics_report_view(spark.read.parquet(metrics), t.customer_sites, t.plants, t.products)
 
 
 def otif_weekly_scorecard(spark: SparkSession, folder: str) -> DataFrame:

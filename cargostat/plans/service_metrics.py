@@ -23,7 +23,7 @@ from cargostat.config import DEFAULT_RULES, Rules
 from cargostat.functions.columns import norm, promise_to_utc
 from cargostat.operators import history as H
 from cargostat.operators import service as S
-from cargostat.operators.lookups import assign_week, week_days
+from cargostat.operators.lookups import assign_week, spread_lookup, week_days
 from cargostat.sources.sinks import ensure_checkpoint_dir
 
 KEY = "fulfilment_line_id"
@@ -46,9 +46,9 @@ def inputs_from_tables(t) -> ServiceInputs:
                          t.products, t.arrival_fixes, t.planning_weeks)
 
 
-def change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The change log with windows, from/to dates, effective reasons and change classes."""
-    log = H.build_change_log(lines, history, rules)
+def change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES, notes: tuple[str, ...] = ()) -> DataFrame:
+    """The change log with windows, from/to dates, effective reasons and change classes; `notes`: further history columns."""
+    log = H.build_change_log(lines, history, rules, notes)
     log = H.with_line_windows(log, rules)
     log = H.with_change_from_to(log, rules)
     log = H.with_effective_reason(log, rules)
@@ -97,13 +97,13 @@ def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RU
     by_order = counted.groupBy("order_number", "line_status").agg(F.count("*").alias("__n_order"))
     by_shipment = counted.groupBy("shipment_id", "line_status").agg(F.count("*").alias("__n_shipment"))
     keys = line_base.select(KEY, "order_number", "line_status", "shipment_id", "item_code")
-    keyed = keys.join(per_order, "order_number", "left")
-    keyed = keyed.join(by_order.withColumnsRenamed({"order_number": "__o", "line_status": "__s"}),
-                       (F.col("order_number") == F.col("__o")) & F.col("line_status").eqNullSafe(F.col("__s")),
-                       "left").drop("__o", "__s")
-    keyed = keyed.join(by_shipment.withColumnsRenamed({"shipment_id": "__sh", "line_status": "__s"}),
-                       F.col("shipment_id").eqNullSafe(F.col("__sh")) & F.col("line_status").eqNullSafe(F.col("__s")),
-                       "left").drop("__sh", "__s")
+    # One order may hold a tenth of all lines, and lines not yet shipped share the missing shipment.
+    keyed = spread_lookup(keys, per_order, {"order_number": "order_number"}, {
+        "order_first_reason": "order_first_reason", "order_min_promise_ts": "order_min_promise_ts"})
+    keyed = spread_lookup(keyed, by_order, {"order_number": "order_number", "line_status": "line_status"},
+                          {"__n_order": "__n_order"}, null_safe=True)
+    keyed = spread_lookup(keyed, by_shipment, {"shipment_id": "shipment_id", "line_status": "line_status"},
+                          {"__n_shipment": "__n_shipment"}, null_safe=True)
     has_item = F.col("item_code").isNotNull()
     return keyed.select(
         KEY, "order_first_reason", "order_min_promise_ts",
@@ -192,7 +192,7 @@ EVENT_COLUMNS = [
 ]
 
 
-def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_only: bool = True):
+def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_only: bool = True, notes: tuple[str, ...] = ()):
     """(log, per-line measures, per-event metrics) over all or only reportable lines."""
     # Headers are joined once; their columns ride along for the reportable test and the rules.
     lines = S.with_header_columns(inp.lines, inp.headers, how="inner" if reportable_only else "left")
@@ -203,12 +203,12 @@ def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_
     # so its shuffle, sort and windows run once; it keeps its line partitioning, and later runs over
     # changed inputs compute their own.
     ensure_checkpoint_dir(lines.sparkSession)
-    log = change_log(lines, inp.history, rules).checkpoint()
+    log = change_log(lines, inp.history, rules, notes).checkpoint()
     per_line = line_service_frame(inp, log, rules).withColumns({
         "line_ordered_qty": F.col("ordered_qty"), "line_shipped_qty": F.col("shipped_qty"),
         "line_cancelled_qty": F.col("cancelled_qty"), "line_promise_ts": F.col("promise_ts")})
     narrow = per_line.select(KEY, *LINE_COLUMNS)
-    metrics = log.select(*EVENT_COLUMNS).join(narrow, KEY)
+    metrics = log.select(*EVENT_COLUMNS, *notes).join(narrow, KEY)
     latest = F.col("latest_flag") == "Y"
     line_cancelled = F.coalesce(S.is_cancelled("line_status", rules), F.lit(False))
     keep = lambda c: F.when(latest, F.col(c)).otherwise(F.lit(0.0))

@@ -56,13 +56,13 @@ def append_rows(df: DataFrame, target: str, columns: list[str], fmt: str = "parq
 def read_state(spark: SparkSession, table: str) -> dict | None:
     """The latest committed state of a versioned table, None before its first version."""
     try:
-        rows = spark.read.text(f"{table}/_state").collect()
+        latest = spark.read.text(f"{table}/_state").agg(
+            F.max_by("value", F.get_json_object("value", "$.version").cast("bigint"))).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    states = [json.loads(r.value) for r in rows]
-    return max(states, key=lambda s: s["version"]) if states else None
+    return json.loads(latest) if latest else None
 
 
 def write_state(spark: SparkSession, table: str, state: dict) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cargostat.operators import orders as O
+from cargostat.operators.lookups import resolve_destination_key
 from cargostat.plans.order_staging import stage_order_lines
 from cargostat.sources.tables import Tables
 
@@ -18,7 +19,8 @@ def test_one_row_per_line_of_a_submitted_order(spark, sf001, tmp_path):
     # Every rule, applied by itself to the staged lines, gives the columns that staging gave them.
     for single in (O.line_flags(staged, t.order_headers), O.line_amounts(staged), O.convert_units(staged, t.products),
                    O.sales_territory(staged, t.customer_sites, t.plants), O.end_customer_key(staged, t.products),
-                   O.line_lifecycle(staged, t.order_headers, t.order_holds), O.classify_transaction(staged, t.order_headers)):
+                   O.line_lifecycle(staged, t.order_headers, t.order_holds), O.line_quantities(staged), O.root_line_amounts(staged),
+                   O.date_time_keys(staged), resolve_destination_key(staged, t.order_headers, t.customer_sites), O.classify_transaction(staged, t.order_headers)):
         assert staged.select(single.columns).exceptAll(single).isEmpty(), single.columns
 
 
