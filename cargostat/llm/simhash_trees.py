@@ -1,15 +1,15 @@
 """SimHash near duplicates: fingerprints of few differing bits, found with vantage-point trees.
 
-A tree splits fingerprints by their Hamming distance from a vantage point: those within a radius, and the
-rest. Two fingerprints that differ in few bits lie at almost the same distance, so only the outer ones
-just beyond the radius must also be looked up inside. The upper levels of the tree, which share one
-vantage point a level, deal all fingerprints into shards; each shard grows the lower levels by itself.
+Of five blocks of a fingerprint, two that differ in three bits have two in common. Measured on these two
+alone, both lie at the same distances from any vantage points, so a tree that branches by exact distance
+deals them into one shard without any overlap, once for each pair of blocks. Within a shard, trees over
+whole fingerprints split by a radius, and look up those just beyond it on either side.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -22,10 +22,10 @@ from cargostat.llm.frames import components, keep_result, read
 WORDS = 3
 SEED = 42
 BITS = 3
-#: Fingerprints that a shard should hold; one with four times as many is compared in parts.
-SHARD = 4096
-#: Fingerprints from which the vantage points and radii of the upper levels are chosen.
-SAMPLE = 1000
+#: Vantage points that deal fingerprints into shards; each adds about three bits to a shard's number.
+POINTS = np.random.default_rng(13).integers(0, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Fingerprints that one task compares at a time; a shard with more is compared in parts.
+GROUP = 1 << 17
 #: Below this size, all fingerprints of a branch are compared at once.
 LEAF = 256
 
@@ -92,63 +92,67 @@ def linked_pairs(prints: np.ndarray, bits: int = BITS) -> list[tuple[int, np.nda
     return links
 
 
-def upper_levels(sample: np.ndarray, levels: int, bits: int) -> list[tuple[np.uint64, int]]:
-    """A vantage point and radius for each level, chosen to keep the largest shards of the sample small."""
-    chosen: list[tuple[np.uint64, int]] = []
-    for _ in range(levels):
-        def crowding(level: tuple[np.uint64, int]) -> int:
-            return int((np.bincount(deal(sample, [*chosen, level], bits)[0]).astype(np.int64) ** 2).sum())
-        tried = [(p, int(np.median(distances(sample, p)))) for p in sample[:32]]
-        chosen.append(min(tried, key=crowding))
-    return chosen
+def shards(prints: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """One row for each pair of blocks: numbers that are equal wherever two fingerprints agree on both blocks."""
+    edges = np.linspace(0, 64, bits + 3).astype(int)
+    blocks = [sum(1 << b for b in range(low, high)) for low, high in zip(edges[:-1], edges[1:], strict=True)]
+    out = []
+    for number, (one, other) in enumerate(combinations(blocks, 2)):
+        shard = np.full(len(prints), number, np.uint64)
+        for point in POINTS:
+            shard = (shard << np.uint64(6)) + np.bitwise_count((prints ^ point) & np.uint64(one | other))
+        out.append(shard)
+    return np.array(out)
 
 
-def deal(prints: np.ndarray, levels: list[tuple[np.uint64, int]], bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shard number and place of each fingerprint, once for every shard in which it may have a partner."""
-    shard, at = np.zeros(len(prints), np.int64), np.arange(len(prints))
-    for point, radius in levels:
-        inner, outer = split(prints[at], point, radius, bits)
-        shard = np.concatenate([2 * shard[inner], 2 * shard[outer] + 1])
-        at = np.concatenate([at[inner], at[outer]])
-    return shard, at
-
-
-def _dealer(levels: list[tuple[np.uint64, int]], bits: int):
+def _dealer(bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shard, at = deal(batch["print"].to_numpy().view(np.uint64), levels, bits)
-            yield pd.DataFrame({"shard": shard, "id": batch["id"].to_numpy()[at], "print": batch["print"].to_numpy()[at]})
+            found = shards(batch["print"].to_numpy().view(np.uint64), bits)
+            yield pd.DataFrame({"shard": found.ravel().view(np.int64), "print": np.tile(batch["print"].to_numpy(), len(found))})
     return run
 
 
 def _linker(bits: int):
     def run(members: pd.DataFrame) -> pd.DataFrame:
-        ids = members["id"].to_numpy()
-        links = linked_pairs(members["print"].to_numpy().view(np.uint64), bits)
-        a = np.repeat(ids[[i for i, _ in links]], [len(near) for _, near in links]) if links else ids[:0]
-        return pd.DataFrame({"a": a, "b": np.concatenate([ids[near] for _, near in links]) if links else a})
+        """Links within each shard of a group: small shards side by side, larger ones by trees of their own."""
+        members = members.sort_values("shard")
+        shard, prints = members["shard"].to_numpy(), members["print"].to_numpy().view(np.uint64)
+        first = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
+        sizes = np.diff(np.append(first, len(shard)))
+        a, b = [prints[:0]], [prints[:0]]
+        for start, size in zip(first[sizes > 32], sizes[sizes > 32], strict=True):
+            held = prints[start:start + size]
+            for i, near in linked_pairs(held, bits):
+                a.append(np.full(len(near), held[i]))
+                b.append(held[near])
+        small = np.repeat(sizes <= 32, sizes)
+        shard, prints = shard[small], prints[small]
+        for step in range(1, 32):
+            near = (shard[step:] == shard[:-step]) & (np.bitwise_count(prints[step:] ^ prints[:-step]) <= bits)
+            a.append(prints[:-step][near])
+            b.append(prints[step:][near])
+        return pd.DataFrame({"a": np.concatenate(a).view(np.int64), "b": np.concatenate(b).view(np.int64)})
     return run
 
 
-def linked_prints(prints: DataFrame, bits: int = BITS, shard: int = SHARD) -> DataFrame:
-    """Links (a, b) between the ids of distinct fingerprints (id, print), enough to join all that are linked."""
-    size = prints.count()
-    depth = max(0, math.ceil(math.log2(size / shard))) if size else 0
-    sample = [r.print for r in prints.select("print").orderBy(F.xxhash64("print")).limit(SAMPLE).collect()] if depth else []
-    levels = upper_levels(np.array(sample, np.int64).view(np.uint64), depth, bits)
-    dealt = keep_result(prints.select("id", "print").mapInPandas(_dealer(levels, bits), "shard long, id long, print long"))
+def linked_prints(prints: DataFrame, bits: int = BITS, group: int = GROUP) -> DataFrame:
+    """Links (a, b) between distinct fingerprints (print), enough to join all that are linked."""
+    dealt = keep_result(prints.select("print").mapInPandas(_dealer(bits), "shard long, print long"))
+    groups = 1 + 2 * dealt.count() // group
     # Each part of a crowded shard meets each other part in a group of its own.
-    crowded = dealt.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > 4 * shard).select(
-        "shard", F.ceil(F.col("n") / (2 * shard)).cast("int").alias("parts"))
+    crowded = dealt.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > group).select(
+        "shard", F.ceil(2 * F.col("n") / group).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("print"), "parts").cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least(part, other).alias("one"), F.greatest(part, other).alias("other")))
-    grouped = dealt.join(crowded, "shard", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
-        "shard", "id", "print", F.inline(meetings))
-    return grouped.groupBy("shard", "one", "other").applyInPandas(_linker(bits), "a long, b long")
+    split_up = dealt.join(crowded, "shard").select("shard", "print", F.inline(meetings)).groupBy("shard", "one", "other")
+    whole = dealt.join(crowded, "shard", "left_anti").groupBy(F.pmod(F.xxhash64("shard"), F.lit(groups)))
+    links = "a long, b long"
+    return whole.applyInPandas(_linker(bits), links).union(split_up.applyInPandas(_linker(bits), links))
 
 
-def simhash_classes(docs: DataFrame, bits: int = BITS, shard: int = SHARD) -> DataFrame:
+def simhash_classes(docs: DataFrame, bits: int = BITS, group: int = GROUP) -> DataFrame:
     """Group documents whose 64-bit SimHash fingerprints differ in at most `bits` bits, directly or through others.
 
     Takes doc_id and text and ignores other columns. Shingles are runs of three words between ASCII white
@@ -161,7 +165,7 @@ def simhash_classes(docs: DataFrame, bits: int = BITS, shard: int = SHARD) -> Da
         _fingerprints, "doc_id long, print long"))
     prints = keep_result(rows.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("id")))
     # One document may hold several texts, so a vertex is a fingerprint; it is named by its place, as its doc_id may repeat.
-    links = linked_prints(prints.select(F.col("print").alias("id"), "print"), bits, shard)
+    links = linked_prints(prints, bits, group)
     groups = components(links).withColumnsRenamed({"id": "print", "component": "group"})
     named = prints.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     smallest = named.groupBy("group").agg(F.min("id").alias("component_id"))
