@@ -1,9 +1,9 @@
 """Collocations: phrases of up to five words that stand together far more often than their parts would by chance.
 
 Every phrase is counted by a Rabin-Karp fingerprint, which differences of one prefix polynomial give for
-all places at once. A phrase is no more frequent than the words and word pairs in it, so a first pass
-counts words, a second pairs of frequent words, and the third only phrases made of frequent pairs. Text
-appears only when frequent phrases are read at the place that their fingerprint points to.
+all places at once. A phrase is no more frequent than any shorter one in it, so a first pass counts words,
+a second pairs of frequent words, and so on; the last locates only phrases made of these. Text appears
+only when frequent phrases are read at the place that their fingerprint points to.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ from cargostat.llm.frames import keep_result, read
 from cargostat.llm.words import WordHasher, mix
 
 LONGEST = 5
+#: Lengths that have a pass of their own.
+COUNTED = 4
 LEAST = 100
 TOP = 2000
 #: Fingerprints are looked up in a bit map of this many bits (16 MB). Where it errs, it lets a rare phrase be counted.
 MAP_BITS = 27
+#: These passes ship only the upper bits of fingerprints; phrases that share them are counted together, never missed.
+COARSE = np.uint64(24)
 #: Places whose fingerprints one task holds before it adds them up.
-HELD = 1 << 22
+HELD = 1 << 21
 
 #: Punctuation and line ends part a text into pieces; each becomes a word of its own that no phrase holds.
 _PIECES = bytes(ord(".") if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
@@ -97,19 +101,29 @@ class BitMap:
         return (self.held.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def _counter(length: int, words: BitMap | None = None):
-    """Counts of all words, or of pairs of frequent words."""
+def _candidates(phrases: Phrases, known: list[BitMap], longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of the phrases of each length in which all shorter ones are known as frequent, as far as these were counted."""
+    at = None
+    for length in range(1, longest + 1):
+        at = phrases.of_length(length, at)
+        if length <= len(known):
+            at = at[known[length - 1](phrases.prints(at, length) >> COARSE)]
+        yield length, at
+
+
+def _counter(known: list[BitMap]):
+    """Counts of the phrases one word longer than those already known."""
+    length = len(known) + 1
+
     def add_up(prints: list[np.ndarray], codes: list[np.ndarray]) -> pd.DataFrame:
         found, at, counts = np.unique(np.concatenate(prints), return_index=True, return_counts=True)
-        return pd.DataFrame({"print": found.view(np.int64), "code": np.concatenate(codes)[at], "n": counts})
+        return pd.DataFrame({"print": (found >> COARSE).view(np.int64), "code": np.concatenate(codes)[at], "n": counts})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         prints, codes, held = [], [], 0
         for batch in batches:
             for rows, phrases in _chunks(batch):
-                at = phrases.of_length(1)
-                if words:
-                    at = phrases.of_length(length, at[words(phrases.prints(at, 1))])
+                *_, (_, at) = _candidates(phrases, known, length)
                 prints.append(phrases.prints(at, length))
                 codes.append(rows["code"].to_numpy()[phrases.text[at]])
                 held += len(at)
@@ -121,48 +135,43 @@ def _counter(length: int, words: BitMap | None = None):
     return run
 
 
-def _frequent_places(phrases: Phrases, words: BitMap, pairs: BitMap, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Places of phrases of each length that hold only frequent words and pairs."""
-    at = phrases.of_length(1)
-    at = at[words(phrases.prints(at, 1))]
-    yield 1, at
-    at = phrases.of_length(2, at)
-    at = at[pairs(phrases.prints(at, 2))]
-    yield 2, at
-    for length in range(3, longest + 1):
-        at = phrases.of_length(length, at)
-        yield length, at
-
-
 LOCATED = "print long, length int, n long, low long, high long, doc long, at int"
 
 
-def _locator(words: BitMap, pairs: BitMap, longest: int, bits: int):
+def _locator(known: list[BitMap], longest: int, bits: int):
     """Counts of phrases with one place of each, and the range of their second fingerprints."""
-    def add_up(parts: list[tuple]) -> pd.DataFrame:
-        prints, checks, length, doc, at = (np.concatenate(x) for x in zip(*parts, strict=True))
+    def add_up(parts: list[tuple]) -> tuple:
+        prints, length, n, low, high, doc, at = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(prints, kind="stable")
-        prints, checks = prints[order], checks[order]
+        prints = prints[order]
         first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
         one = order[first]
-        return pd.DataFrame({"print": prints[first].view(np.int64), "length": length[one], "n": np.diff(np.append(first, len(prints))),
-                             "low": np.minimum.reduceat(checks, first), "high": np.maximum.reduceat(checks, first), "doc": doc[one], "at": at[one]})
+        return (prints[first], length[one], np.add.reduceat(n[order], first), np.minimum.reduceat(low[order], first),
+                np.maximum.reduceat(high[order], first), doc[one], at[one])
+
+    def rows_of(parts: list[tuple]) -> pd.DataFrame:
+        prints, *others = add_up(parts)
+        return pd.DataFrame(dict(zip(("print", "length", "n", "low", "high", "doc", "at"), (prints.view(np.int64), *others), strict=True)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
         for batch in batches:
             for rows, phrases in _chunks(batch):
                 docs = rows["doc"].to_numpy()
-                for length, at in _frequent_places(phrases, words, pairs, longest):
+                for length, at in _candidates(phrases, known, longest):
                     text = phrases.text[at]
-                    parts.append((phrases.prints(at, length) >> np.uint64(64 - bits), phrases.prints(at, length, 1).view(np.int64), np.full(len(at), length, np.int32),
-                                  docs[text], (at - phrases.first[text]).astype(np.int32)))
+                    check = phrases.prints(at, length, 1).view(np.int64)
+                    parts.append((phrases.prints(at, length) >> np.uint64(64 - bits), np.full(len(at), length, np.int32), np.ones(len(at), np.int32),
+                                  check, check, docs[text], (at - phrases.first[text]).astype(np.int32)))
                     held += len(at)
                 if held >= HELD:
-                    yield add_up(parts)
-                    parts, held = [], 0
+                    parts = [add_up(parts)]
+                    held = len(parts[0][0])
+                    if held >= HELD // 2:
+                        yield rows_of(parts)
+                        parts, held = [], 0
         if held:
-            yield add_up(parts)
+            yield rows_of(parts)
     return run
 
 
@@ -179,14 +188,14 @@ def _spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["lang", "code", "phrase", "length", "n"])
 
 
-def _recounter(mixed: BitMap, words: BitMap, pairs: BitMap, longest: int, bits: int):
+def _recounter(mixed: BitMap, known: list[BitMap], longest: int, bits: int):
     """Text of every phrase whose fingerprint may be a shared one."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows, phrases in _chunks(batch):
                 spelt = [spread(text).lower().split() for text in rows["text"]]
                 out = []
-                for length, at in _frequent_places(phrases, words, pairs, longest):
+                for length, at in _candidates(phrases, known, longest):
                     prints = phrases.prints(at, length) >> np.uint64(64 - bits)
                     shared = mixed(prints)
                     for i, found in zip(at[shared].tolist(), prints[shared].view(np.int64).tolist(), strict=True):
@@ -207,15 +216,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     docs = docs.select(F.xxhash64("doc_id", "text", "lang").alias("doc"), F.xxhash64(lang).alias("code"), lang.alias("lang"), F.col("text").cast("string"))
     texts = docs.select("code", "text")
     counted = "print long, code long, n long"
-    words = keep_result(texts.mapInPandas(_counter(1), counted).groupBy("print", "code").agg(F.sum("n").alias("n")))
-    totals = words.groupBy("code").agg(F.sum("n").alias("n"))
-
-    def frequent(counts: DataFrame) -> BitMap:
-        return BitMap(counts.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-
-    known = frequent(words)
-    pairs = frequent(texts.mapInPandas(_counter(2, known), counted))
-    found = docs.select("doc", "code", "text").mapInPandas(_locator(known, pairs, longest, bits), LOCATED).groupBy("print").agg(
+    known: list[BitMap] = []
+    for length in range(1, min(COUNTED, longest) + 1):
+        counts = texts.mapInPandas(_counter(list(known)), counted).groupBy("print", *(["code"] if length == 1 else [])).agg(F.sum("n").alias("n"))
+        if length == 1:
+            counts = keep_result(counts)
+            totals = counts.groupBy("code").agg(F.sum("n").alias("n"))
+        known.append(BitMap(counts.where(F.col("n") >= least)))
+    found = docs.select("doc", "code", "text").mapInPandas(_locator(known, longest, bits), LOCATED).groupBy("print").agg(
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min(F.struct("doc", "at", "length")).alias("r"))
     found = keep_result(found.where(F.col("n") >= least))
     places = found.where("low = high").groupBy("r.doc").agg(F.collect_list(F.struct("r.at", "r.length", "n")).alias("wanted"))
@@ -223,7 +231,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     shared = found.where("low <> high").select("print")
     if not shared.isEmpty():
         again = docs.select("lang", "code", "text").mapInPandas(
-            _recounter(BitMap(shared), known, pairs, longest, bits), "print long, lang string, code long, phrase string, length int")
+            _recounter(BitMap(shared), known, longest, bits), "print long, lang string, code long, phrase string, length int")
         spelt = spelt.union(again.join(shared, "print", "left_semi").groupBy("lang", "code", "phrase", "length").agg(
             F.count("*").alias("n")).where(F.col("n") >= least).select("lang", "code", "phrase", "length", "n"))
     return keep_result(spelt), totals

@@ -133,8 +133,8 @@ def test_simhash_classes_equal_an_exhaustive_search(spark):
     assert len(set(group)) < len(set(prints))
     expected = {(i, f"{prints[i]:016x}", group[i]) for i in range(len(texts))}
     assert {tuple(r) for r in simhash_classes(table(spark, texts)).collect()} == expected
-    # Shards of few fingerprints: several levels of the tree, and crowded shards that are compared in parts.
-    assert {tuple(r) for r in simhash_classes(table(spark, texts), shard=4).collect()} == expected
+    # Groups so small that crowded shards are compared in parts.
+    assert {tuple(r) for r in simhash_classes(table(spark, texts), group=2).collect()} == expected
 
 
 def test_links_join_dense_and_scattered_fingerprints():
