@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.llm.frames import keep_result, read
+from cargostat.llm.page_quality import fit_quality, is_good, visible_text
 
 #: (verdict, host and start of path); a rule also holds for subdomains.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -94,6 +95,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's url; a page's outcome is the quality label that carries its number."""
-    outcomes = read(spark, folder, "labels", F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
-    return judge_urls(read(spark, folder, "pages", "page_id", "url"), outcomes)
+    """Verdict on every page's url; a page's outcome is the quality of its own text, as labelled documents teach it."""
+    labels = read(spark, folder, "labels", "doc_id", F.col("quality").alias("good"))
+    weights = fit_quality(read(spark, folder, "documents", "doc_id", "text").join(labels, "doc_id"))
+    pages = read(spark, folder, "pages", "page_id", "url", "html")
+    return judge_urls(pages, pages.select("page_id", is_good(visible_text(F.col("html")), weights).alias("good")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargostat.llm.frames import read
+from cargostat.sources.sinks import fresh_folder
 
 SHARDS = 24
 SEED = 17
@@ -57,9 +58,9 @@ def text_bytes(text: str = "text") -> Column:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard, slot and checksum of every document, and its shard if there were one more."""
-    digests = read(spark, folder, "documents", "doc_id", "text").select(
-        "doc_id", text_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(digests, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
-        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+    """Write all documents as shuffled shards; per document read back: shard, slot, checksum, and its shard if there were one more."""
+    target = fresh_folder(spark, "shards")
+    write_shards(shuffle_into_shards(read(spark, folder, "documents", "*"), text_bytes()), target)
+    return spark.read.parquet(target).select(
+        "doc_id", text_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
