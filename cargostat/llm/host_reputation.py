@@ -97,6 +97,6 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's url; a page's outcome is the quality of its own text, as labelled documents teach it."""
     labels = read(spark, folder, "labels", "doc_id", F.col("quality").alias("good"))
-    weights = fit_quality(read(spark, folder, "documents", "doc_id", "text").join(labels, "doc_id"))
+    weights = fit_quality(read(spark, folder, "documents", "doc_id", "text"), labels)
     pages = read(spark, folder, "pages", "page_id", "url", "html")
     return judge_urls(pages, pages.select("page_id", is_good(visible_text(F.col("html")), weights).alias("good")))

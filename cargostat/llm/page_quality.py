@@ -31,13 +31,15 @@ def style_of(text: Column) -> dict[str, Column]:
     return {kind: (F.length(solid) - F.length(F.translate(solid, members, ""))) / size for kind, members in KINDS.items()}
 
 
-def fit_quality(texts: DataFrame) -> dict[str, float]:
-    """Weights of a logistic model from rows of text and good (1 or 0, others are left out); key "" holds the constant.
+def fit_quality(texts: DataFrame, outcomes: DataFrame) -> dict[str, float]:
+    """Weights of a logistic model from texts (doc_id, text) and outcomes (doc_id, good); key "" holds the constant.
 
-    Rows of a single outcome give that outcome's share alone; without rows every text counts as good.
+    Outcomes other than 1 and 0 are left out. If all are alike, every text gets that one; without any, every text is good.
+    Texts are measured where they lie, so only their measures move to the outcomes.
     """
-    seen = keep_result(texts.where("good in (0, 1)").select(F.col("good").cast("double").alias("label"), *[
-        c.alias(kind) for kind, c in style_of(F.col("text")).items()]))
+    styles = texts.select("doc_id", *[c.alias(kind) for kind, c in style_of(F.col("text")).items()])
+    seen = keep_result(styles.join(outcomes.where("good in (0, 1)").select(
+        "doc_id", F.col("good").cast("double").alias("label")), "doc_id").drop("doc_id"))
     share = seen.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         return {"": -1.0 if share == 0.0 else 1.0}

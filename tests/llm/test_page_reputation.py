@@ -35,14 +35,14 @@ def test_only_what_a_reader_sees_counts(spark):
 
 
 def test_texts_of_one_outcome_or_none(spark):
-    rows = spark.createDataFrame([("a", 0), (None, 0), ("b", None)], "text string, good int")
-    assert [rows.select(is_good(F.col("text"), fit_quality(part)).alias("g")).first().g for part in (rows, rows.limit(0))] == [0, 1]
+    rows = spark.createDataFrame([(1, "a", 0), (2, None, 0), (3, "b", None)], "doc_id long, text string, good int")
+    assert [rows.select(is_good(F.col("text"), fit_quality(rows, part)).alias("g")).first().g for part in (rows, rows.limit(0))] == [0, 1]
 
 
 def test_quality_of_documents_held_out(spark, sf001):
     labelled = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").select(
         "doc_id", "text", F.col("quality").alias("good"))
-    weights = fit_quality(labelled.where("doc_id % 2 = 0"))
+    weights = fit_quality(labelled, labelled.where("doc_id % 2 = 0"))
     right, bad_found, bad = labelled.where("doc_id % 2 = 1").withColumn("says", is_good(F.col("text"), weights)).agg(
         F.avg(F.expr("int(says = good)")), F.sum(F.expr("int(says + good = 0)")), F.sum(F.expr("int(good = 0)"))).first()
     assert right >= 0.9 and bad_found >= 0.5 * bad, (right, bad_found, bad)
