@@ -112,6 +112,11 @@ def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RU
     )
 
 
+def ordered_pack_columns() -> dict:
+    return {f"line_ordered_{unit}": F.col("ordered_qty") * F.col(f"item_to_{one}")
+            for unit, one in (("bottles", "bottle"), ("pack24", "pack24"), ("pallets", "pallet"))}
+
+
 def line_service_frame(inp: ServiceInputs, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per line with every line-level service measure."""
     from_log = log.filter(F.col("latest_flag") == "Y").select(
@@ -151,9 +156,7 @@ def line_service_frame(inp: ServiceInputs, log: DataFrame, rules: Rules = DEFAUL
     df = df.withColumns({"recovery_days": S.recovery_days(rules), **S.fill_quantity_columns(),
                          **S.classify_delivery_columns(rules)})
     df = df.withColumns({
-        "line_ordered_bottles": F.col("ordered_qty") * F.col("item_to_bottle"),
-        "line_ordered_pack24": F.col("ordered_qty") * F.col("item_to_pack24"),
-        "line_ordered_pallets": F.col("ordered_qty") * F.col("item_to_pallet"),
+        **ordered_pack_columns(),
         "contract_lead_days": F.col("site_contract_lead_days"),
         "buffer_minutes": F.col("site_buffer_minutes"),
         **{k: v for k, v in S.cancellation_columns(rules).items() if k == "load_type_out"},
@@ -192,6 +195,20 @@ EVENT_COLUMNS = [
 ]
 
 
+#: Measures that only a line's latest event carries, so that sums over events count each line once.
+LATEST_MEASURES = {
+    "m_ordered_qty": "line_ordered_qty", "m_shipped_qty": "line_shipped_qty", "m_cancelled_qty": "line_cancelled_qty",
+    "m_short_cases": "short_cases", "m_short_pack24": "short_pack24", "m_ordered_bottles": "line_ordered_bottles",
+    "m_ordered_pack24": "line_ordered_pack24", "m_ordered_pallets": "line_ordered_pallets",
+}
+
+
+def latest_measure_columns() -> dict:
+    latest = F.col("latest_flag") == "Y"
+    return {out: F.when(latest, F.col(c)).otherwise(F.lit(0.0)) for out, c in LATEST_MEASURES.items()} | {
+        "item_counter": F.when(latest, F.lit(1))}
+
+
 def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_only: bool = True, notes: tuple[str, ...] = ()):
     """(log, per-line measures, per-event metrics) over all or only reportable lines."""
     # Headers are joined once; their columns ride along for the reportable test and the rules.
@@ -211,21 +228,12 @@ def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_
     metrics = log.select(*EVENT_COLUMNS, *notes).join(narrow, KEY)
     latest = F.col("latest_flag") == "Y"
     line_cancelled = F.coalesce(S.is_cancelled("line_status", rules), F.lit(False))
-    keep = lambda c: F.when(latest, F.col(c)).otherwise(F.lit(0.0))
     metrics = metrics.withColumns({
         "lead_time_days": S.lead_time_days(rules),
         "cancel_reason": F.when((F.col("event_kind") == "UPDATE") & line_cancelled, F.col("reason_code")),
         "order_counter": F.when(latest, F.col("line_order_counter")),
         "shipment_counter": F.when(latest, F.col("line_shipment_counter")),
-        "m_ordered_qty": keep("line_ordered_qty"),
-        "m_shipped_qty": keep("line_shipped_qty"),
-        "m_cancelled_qty": keep("line_cancelled_qty"),
-        "m_short_cases": keep("short_cases"),
-        "m_short_pack24": keep("short_pack24"),
-        "m_ordered_bottles": keep("line_ordered_bottles"),
-        "m_ordered_pack24": keep("line_ordered_pack24"),
-        "m_ordered_pallets": keep("line_ordered_pallets"),
-        "item_counter": F.when(latest, F.lit(1)),
+        **latest_measure_columns(),
     })
     metrics = metrics.withColumns(S.lead_time_compliance_columns(rules))
     return log, per_line, metrics

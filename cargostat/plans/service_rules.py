@@ -1,8 +1,8 @@
 """Per-line service-rule queries, each taking (spark, folder).
 
-Simple rules build a line context with only the dimensions they read;
-rules that depend on the change log take the line measures of the
-service-metrics plan computed over every line.
+Simple rules build a line context with only the dimensions they read, and
+rules on events join it to the change log. Rules that depend on the final
+promise take the line measures of the service-metrics plan over every line.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargostat.config import DEFAULT_RULES as R
+from cargostat.operators import history as H
 from cargostat.operators import service as S
-from cargostat.plans.service_metrics import inputs_from_tables, service_frames
+from cargostat.plans.service_metrics import (LATEST_MEASURES, inputs_from_tables, latest_measure_columns, ordered_pack_columns,
+                                             service_frames)
 from cargostat.sources.sinks import fresh_folder, overwrite_table, read_state, write_state
 from cargostat.sources.tables import Tables
 
@@ -30,8 +32,14 @@ def _per_line(spark: SparkSession, folder: str) -> DataFrame:
     return _frames(spark, folder)[1]
 
 
-def _metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _frames(spark, folder)[2]
+def _events(t: Tables) -> DataFrame:
+    """All line events with the values of their line's windows, partitioned by line."""
+    return H.with_line_windows(H.build_change_log(t.order_lines, t.order_history, R), R)
+
+
+def _latest(t: Tables, **columns: str) -> DataFrame:
+    """One row per line: values of its latest event, by their new names."""
+    return _events(t).filter(F.col("latest_flag") == "Y").select(KEY, *[F.col(c).alias(n) for n, c in columns.items()])
 
 
 def _select(df: DataFrame, cols: dict) -> DataFrame:
@@ -151,28 +159,46 @@ def assign_planning_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancel_reason_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    return _per_line(spark, folder).select(KEY, F.col("line_cancel_reason").alias("cancel_reason"), "cancel_bucket")
+    t = Tables(spark, folder)
+    lines = t.order_lines.select(KEY, "line_status").join(_latest(t, last_reason="line_last_reason"), KEY)
+    return _select(lines, S.cancel_bucket_columns(R))
 
 
 def pack_equivalent_measures(spark: SparkSession, folder: str) -> DataFrame:
-    df = _per_line(spark, folder).withColumnRenamed("original_qty", "__o") \
-        .withColumn("original_qty", F.col("latest_original_qty"))
-    return _select(df, S.pack_equivalent_columns(R))
+    t = Tables(spark, folder)
+    lines = S.line_context(t.order_lines, products=t.products).select(
+        KEY, "ordered_qty", "cancelled_qty", "feed_shipped_qty", S.product_pack_factor(R).alias("pack_factor"))
+    return _select(lines.join(_latest(t, original_qty="latest_original_qty"), KEY), S.pack_equivalent_columns(R))
 
 
 def apply_cancellation_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return _metrics(spark, folder).select(*EVENT_KEY, "load_type_out", "cancel_reason")
+    t = Tables(spark, folder)
+    lines = S.with_header_columns(t.order_lines, t.order_headers).select(KEY, "line_status", "load_type", "header_status")
+    events = H.build_change_log(t.order_lines, t.order_history, R).select(*EVENT_KEY, "event_kind", "reason_code")
+    return events.join(lines, KEY).select(*EVENT_KEY, *[c.alias(n) for n, c in S.cancellation_columns(R).items()])
+
+
+def _lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    lines = S.line_context(t.order_lines, sites=t.customer_sites).select(
+        KEY, "make_to_order_code", F.col("site_contract_lead_days").alias("contract_lead_days"),
+        S.creation_in_customer_zone(R).alias("created_customer_ts"))
+    return _events(t).join(lines, KEY).withColumn("lead_time_days", S.lead_time_days(R))
 
 
 def lead_time_days(spark: SparkSession, folder: str) -> DataFrame:
-    return _metrics(spark, folder).select(*EVENT_KEY, "lead_time_days")
+    return _lead_times(spark, folder).select(*EVENT_KEY, "lead_time_days")
 
 
 def lead_time_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    return _metrics(spark, folder).select(*EVENT_KEY, "rush_status", "standard_lead_days", "adherence")
+    return _lead_times(spark, folder).select(
+        *EVENT_KEY, *[c.alias(n) for n, c in S.lead_time_compliance_columns(R).items()])
 
 
 def mask_superseded_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return _metrics(spark, folder).select(
-        *EVENT_KEY, "m_ordered_qty", "m_shipped_qty", "m_cancelled_qty", "m_short_cases", "m_short_pack24",
-        "m_ordered_bottles", "m_ordered_pack24", "m_ordered_pallets", "item_counter")
+    t = Tables(spark, folder)
+    lines = S.line_context(t.order_lines, products=t.products).withColumns({
+        **S.fill_quantity_columns(), **ordered_pack_columns(), "line_ordered_qty": F.col("ordered_qty"),
+        "line_shipped_qty": F.col("shipped_qty"), "line_cancelled_qty": F.col("cancelled_qty")})
+    return _events(t).select(*EVENT_KEY, "latest_flag").join(lines.select(KEY, *LATEST_MEASURES.values()), KEY).select(
+        *EVENT_KEY, *[c.alias(n) for n, c in latest_measure_columns().items()])

@@ -33,3 +33,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(invoice_total), GreaterThan(invoice_total" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "estimated_fuel" not in scan and "invoiced_total_spend" in scan
+
+
+@pytest.mark.parametrize(("query", "others"), [
+    (service_rules.cancel_reason_bucket, set()), (service_rules.pack_equivalent_measures, {"products"}),
+    (service_rules.apply_cancellation_rules, {"order_headers"}), (service_rules.lead_time_days, {"customer_sites"}),
+    (service_rules.lead_time_compliance, {"customer_sites"}), (service_rules.mask_superseded_measures, {"products"})])
+def test_event_rules_read_only_the_tables_they_need(spark, sf001, query, others):
+    read = {path.rsplit("/", 1)[1].removesuffix(".parquet") for path in query(spark, sf001).inputFiles()}
+    assert read == {"order_lines", "order_history"} | others
