@@ -27,8 +27,9 @@ TOP = 2000
 MAP_BITS = 27
 #: These passes ship only the upper bits of fingerprints; phrases that share them are counted together, never missed.
 COARSE = np.uint64(24)
-#: Places whose fingerprints one task holds before it adds them up.
-HELD = 1 << 21
+#: Places whose fingerprints one task holds before it adds them up, and texts that it takes up at once.
+HELD = 1 << 20
+TEXTS = 500
 
 #: Punctuation and line ends part a text into pieces; each becomes a word of its own that no phrase holds.
 _PIECES = bytes(ord(".") if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
@@ -78,9 +79,11 @@ class Phrases:
 
 
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, Phrases]]:
-    for first, words, starts in Phrases.hasher([spread(text).decode() for text in batch["text"]]):
-        rows = batch.iloc[first:first + len(starts) - 1]
-        yield rows, Phrases(words, starts, rows["code"].to_numpy())
+    for begin in range(0, len(batch), TEXTS):
+        part = batch.iloc[begin:begin + TEXTS]
+        for first, words, starts in Phrases.hasher([spread(text).decode() for text in part["text"]]):
+            rows = part.iloc[first:first + len(starts) - 1]
+            yield rows, Phrases(words, starts, rows["code"].to_numpy())
 
 
 class BitMap:
@@ -101,6 +104,12 @@ class BitMap:
         return (self.held.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
+def _slices(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The same rows in parts that take little memory on their way out of a task."""
+    for begin in range(0, len(rows), HELD // 8):
+        yield rows.iloc[begin:begin + HELD // 8]
+
+
 def _candidates(phrases: Phrases, known: list[BitMap], longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """Places of the phrases of each length in which all shorter ones are known as frequent, as far as these were counted."""
     at = None
@@ -128,10 +137,10 @@ def _counter(known: list[BitMap]):
                 codes.append(rows["code"].to_numpy()[phrases.text[at]])
                 held += len(at)
                 if held >= HELD:
-                    yield add_up(prints, codes)
+                    yield from _slices(add_up(prints, codes))
                     prints, codes, held = [], [], 0
         if held:
-            yield add_up(prints, codes)
+            yield from _slices(add_up(prints, codes))
     return run
 
 
@@ -154,7 +163,7 @@ def _locator(known: list[BitMap], longest: int, bits: int):
         return pd.DataFrame(dict(zip(("print", "length", "n", "low", "high", "doc", "at"), (prints.view(np.int64), *others), strict=True)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, held = [], 0
+        parts, new = [], 0
         for batch in batches:
             for rows, phrases in _chunks(batch):
                 docs = rows["doc"].to_numpy()
@@ -163,15 +172,15 @@ def _locator(known: list[BitMap], longest: int, bits: int):
                     check = phrases.prints(at, length, 1).view(np.int64)
                     parts.append((phrases.prints(at, length) >> np.uint64(64 - bits), np.full(len(at), length, np.int32), np.ones(len(at), np.int32),
                                   check, check, docs[text], (at - phrases.first[text]).astype(np.int32)))
-                    held += len(at)
-                if held >= HELD:
-                    parts = [add_up(parts)]
-                    held = len(parts[0][0])
-                    if held >= HELD // 2:
-                        yield rows_of(parts)
-                        parts, held = [], 0
-        if held:
-            yield rows_of(parts)
+                    new += len(at)
+                # A place takes six times the memory that it takes while phrases are only counted.
+                if new >= HELD // 4:
+                    parts, new = [add_up(parts)], 0
+                    if len(parts[0][0]) >= HELD // 2:
+                        yield from _slices(rows_of(parts))
+                        parts = []
+        if any(len(prints) for prints, *_ in parts):
+            yield from _slices(rows_of(parts))
     return run
 
 

@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from xxhash import xxh64_intdigest
 
+from cargostat.llm import collocations as C
 from cargostat.llm.collocations import collocations
 from cargostat.llm.periodic_runs import document_runs, periodic_runs, run_digests
 from cargostat.llm.simhash_trees import linked_pairs, simhash_classes
@@ -165,3 +167,18 @@ def test_rows_without_doc_id_and_empty_tables(spark):
     none = rows.limit(0)
     for result in (simhash_classes(none), run_digests(none), collocations(none)):
         assert result.count() == 0
+
+
+def test_tasks_hand_out_phrases_in_small_parts(monkeypatch):
+    monkeypatch.setattr(C, "HELD", 64)
+    texts = [f"a{i % 7} b{i % 5} c{i}" for i in range(300)]
+    batch = pd.DataFrame({"doc": range(300), "code": 1, "text": texts})
+
+    def every(prints):
+        return np.ones(len(prints), bool)
+
+    for run, words in ((C._counter([]), 1), (C._locator([every] * 4, 3, 64), 3)):
+        parts = list(run(iter([batch])))
+        assert max(map(len, parts)) <= 8
+        # A text of three words has three phrases of one word, two of two and one of three.
+        assert sum(int(part["n"].sum()) for part in parts) == 300 * (3 if words == 1 else 6)
