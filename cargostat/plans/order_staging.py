@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +68,9 @@ def past_due_backlog_trend(spark: SparkSession, folder: str, until: _dt.date = _
 def staged_lines(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per fulfilment line of a submitted order, with its keys, flags, amounts and attributes.
 
-    Orders get their exchange rates and addresses before they meet the lines.
-    A line is requested for its ship date, else its arrival date, and takes
+    Orders get their exchange rates and addresses before they meet the lines. What
+    is found by large tables is looked up for the lines' codes alone, so that whole
+    lines are not shuffled anew for every such table. A line is requested for its ship date, else its arrival date, and takes
     the order's freight terms before its own.
     """
     headers = references.with_exchange_rates(t.order_headers, t.reference_values, rules)
@@ -77,21 +80,26 @@ def staged_lines(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = join_order_hierarchy(headers, df).withColumn("freight_terms", F.coalesce("header_freight_terms", "freight_terms"))
     df = df.withColumnsRenamed({f"header_{c}": c for c in (
         "order_number", "source_id", "order_type", "currency", "ordered_ts", "usd_rate", "reporting_rate", "address_site", "bill_to_site")})
-    df = lookup(df, O.trace_return_origin(df), KEY, KEY, {c: c for c in (
-        "original_line_id", "original_line_number", "original_order_number")})
 
-    df = lookup(df, t.customer_sites, "ship_to_site", "site_code", {
+    codes = [KEY, "header_id", "plant_code", "ship_to_site", "bill_to_site"]
+    # Lines that repeat share one row of codes, so they meet what was found for them once each.
+    found = lookup(df.select(codes).distinct(), t.customer_sites, "ship_to_site", "site_code", {
         "site_sk": "__site", "country": "site_country", "state": "site_state", "postcode": "ship_to_postcode"})
-    df = lookup(df, t.customer_sites, "bill_to_site", "site_code", {"site_sk": "__bill_site"})
+    found = lookup(found, t.customer_sites, "bill_to_site", "site_code", {"site_sk": "__bill_site"})
+    found = references.with_lane_miles(found, t.reference_values)
+    found = O.with_active_holds(found, t.order_holds, rules.holds_as_of)
+    found = records.with_context_attributes(found, t.order_records)
+    found = lookup(found, O.trace_return_origin(df), KEY, KEY, {c: c for c in (
+        "original_line_id", "original_line_number", "original_order_number")})
+    found = lookup(found, with_transfer_receipt(t.source_fulfilments, t.source_lines, t.order_records), KEY, KEY, {
+        "receipt_number": "receipt_number", "first_receipt_ts": "first_receipt_ts"})
+    found = found.withColumnsRenamed({c: f"__of_{c}" for c in codes})
+    df = df.join(found, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in codes]))
+
     df = lookup(df, t.plants, "plant_code", "plant_code", {"plant_sk": "__plant", "country": "plant_country", "state": "plant_state"})
     df = lookup(df, t.products, "item_code", "item_code", {
         "item_sk": "__item", "end_customer_code": "end_customer_code", **{f: f for f in O.UNIT_FACTORS.values()}})
-    df = references.with_lane_miles(df, t.reference_values)
     df = references.with_calendar_keys(df, t.reference_values, t.planning_weeks, DATES)
-    df = O.with_active_holds(df, t.order_holds, rules.holds_as_of)
-    df = records.with_context_attributes(df, t.order_records)
-    df = lookup(df, with_transfer_receipt(t.source_fulfilments, t.source_lines, t.order_records), KEY, KEY, {
-        "receipt_number": "receipt_number", "first_receipt_ts": "first_receipt_ts"})
 
     margin = O.margin_columns(rules)
     added = {

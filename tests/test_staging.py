@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cargostat.operators import orders as O
 from cargostat.operators.lookups import resolve_destination_key
-from cargostat.plans.order_staging import stage_order_lines
+from cargostat.plans.order_staging import stage_order_lines, staged_lines
 from cargostat.sources.tables import Tables
 
 
@@ -29,3 +29,18 @@ def test_freight_terms_come_from_the_order_first(spark, sf001):
     staged = stage_order_lines(spark, sf001).select("header_id", "freight_terms")
     orders = t.order_headers.where("freight_terms is not null").select("header_id", F.col("freight_terms").alias("own"))
     assert staged.join(orders, "header_id").where("freight_terms is distinct from own").isEmpty()
+
+
+def test_lookups_of_sites_do_not_shuffle_whole_lines(spark, sf001, capsys):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}  # as if every table were large
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        staged_lines(Tables(spark, sf001)).explain("formatted")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    by_site = [x for x in capsys.readouterr().out.split("\n\n") if "Exchange" in x and "hashpartitioning(ship_to_site#" in x]
+    assert by_site
+    assert not [x for x in by_site if "uom#" in x]
