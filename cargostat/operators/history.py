@@ -31,8 +31,11 @@ def kind_rank() -> Column:
 
 
 def line_window():
-    """Line order: event time, CREATE before UPDATE, then history id."""
-    return Window.partitionBy(KEY).orderBy(F.col("event_ts"), kind_rank(), F.col("history_id"))
+    """Line order: event time, CREATE before UPDATE, then history id.
+
+    It orders by plain columns alone (CREATE is also first by name), so that all windows over a log share one sort.
+    """
+    return Window.partitionBy(KEY).orderBy("event_ts", "event_kind", "history_id")
 
 
 def line_order_struct() -> Column:

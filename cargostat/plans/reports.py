@@ -18,8 +18,8 @@ from cargostat.config import DEFAULT_RULES as R
 from cargostat.functions.columns import hours_between, month_start, norm, wall_clock
 from cargostat.operators import service as S
 from cargostat.operators.lookups import lookup
+from cargostat.plans.service_metrics import EVENT_COLUMNS, LINE_COLUMNS, inputs_from_tables, service_frames
 from cargostat.plans.service_metrics import build_service_metrics as _build_metrics
-from cargostat.plans.service_metrics import inputs_from_tables, service_frames
 from cargostat.sources.sinks import ensure_checkpoint_dir, fresh_folder, overwrite_table, publish_view, read_state, shared_root, write_state
 from cargostat.sources.tables import Tables
 
@@ -42,9 +42,9 @@ def build_service_metrics(spark: SparkSession, folder: str, target: str | None =
     """
     target = target or fresh_folder(spark, "service_metrics")
     t = Tables(spark, folder)
-    _, _, metrics = service_frames(inputs_from_tables(t), R, reportable_only=True, notes=("comments", "demand_class"))
-    others = [c for c in t.order_lines.columns if c not in metrics.columns]
-    overwrite_table(metrics.join(t.order_lines.select(KEY, *others), KEY), target)
+    details = [c for c in t.order_lines.columns if c not in EVENT_COLUMNS + LINE_COLUMNS]
+    _, _, metrics = service_frames(inputs_from_tables(t), R, reportable_only=True, notes=("comments", "demand_class"), details=tuple(details))
+    overwrite_table(metrics.select(*[c for c in metrics.columns if c not in details], *details), target)
     builds = _builds(spark, folder)
     last = read_state(spark, builds)
     write_state(spark, builds, {"version": last["version"] + 1 if last else 0, "folder": target})

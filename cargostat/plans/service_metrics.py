@@ -209,8 +209,12 @@ def latest_measure_columns() -> dict:
         "item_counter": F.when(latest, F.lit(1))}
 
 
-def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_only: bool = True, notes: tuple[str, ...] = ()):
-    """(log, per-line measures, per-event metrics) over all or only reportable lines."""
+def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_only: bool = True, notes: tuple[str, ...] = (),
+                   details: tuple[str, ...] = ()):
+    """(log, per-line measures, per-event metrics) over all or only reportable lines.
+
+    The metrics also carry `notes`, further history columns, and `details`, further line columns.
+    """
     # Headers are joined once; their columns ride along for the reportable test and the rules.
     lines = S.with_header_columns(inp.lines, inp.headers, how="inner" if reportable_only else "left")
     if reportable_only:
@@ -224,7 +228,7 @@ def service_frames(inp: ServiceInputs, rules: Rules = DEFAULT_RULES, reportable_
     per_line = line_service_frame(inp, log, rules).withColumns({
         "line_ordered_qty": F.col("ordered_qty"), "line_shipped_qty": F.col("shipped_qty"),
         "line_cancelled_qty": F.col("cancelled_qty"), "line_promise_ts": F.col("promise_ts")})
-    narrow = per_line.select(KEY, *LINE_COLUMNS)
+    narrow = per_line.select(KEY, *LINE_COLUMNS, *details)
     metrics = log.select(*EVENT_COLUMNS, *notes).join(narrow, KEY)
     latest = F.col("latest_flag") == "Y"
     line_cancelled = F.coalesce(S.is_cancelled("line_status", rules), F.lit(False))

@@ -3,7 +3,7 @@
 import pytest
 
 from cargostat.plans import freight, order_rules, service_rules
-from cargostat.plans.service_metrics import inputs_from_tables, service_frames
+from cargostat.plans.service_metrics import change_log, inputs_from_tables, service_frames
 from cargostat.sources.tables import Tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -21,6 +21,12 @@ def test_service_metrics_plan(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+def test_all_windows_of_the_change_log_share_one_sort(spark, sf001):
+    t = Tables(spark, sf001)
+    sorts = [line for line in _plan(change_log(t.order_lines, t.order_history)).splitlines() if " Sort [" in line and "event_ts" in line]
+    assert len(sorts) == 1
+
+
 @pytest.mark.parametrize("query", [order_rules.operational_backlog_by_week, service_rules.reporting_times,
                                    freight.prorate_measures])
 def test_other_plans_have_no_slow_operators(spark, sf001, query):
