@@ -184,6 +184,14 @@ def _locator(known: list[BitMap], longest: int, bits: int):
     return run
 
 
+def _chosen(docs: BitMap):
+    """Only the texts in a set."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[docs(batch["doc"].to_numpy().view(np.uint64))]
+    return run
+
+
 SPELT = "lang string, code long, phrase string, length int, n long"
 
 
@@ -236,7 +244,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min(F.struct("doc", "at", "length")).alias("r"))
     found = keep_result(found.where(F.col("n") >= least))
     places = found.where("low = high").groupBy("r.doc").agg(F.collect_list(F.struct("r.at", "r.length", "n")).alias("wanted"))
-    spelt = docs.join(places, "doc").select("lang", "code", "text", "wanted").mapInPandas(_spell, SPELT).distinct()
+    # Each phrase is read in the first text that holds it by the order of their hashes, so few texts are needed and shuffled.
+    read_in = docs.mapInPandas(_chosen(BitMap(places.select(F.col("doc").alias("print")))), docs.schema)
+    spelt = read_in.join(places, "doc").select("lang", "code", "text", "wanted").mapInPandas(_spell, SPELT).distinct()
     shared = found.where("low <> high").select("print")
     if not shared.isEmpty():
         again = docs.select("lang", "code", "text").mapInPandas(

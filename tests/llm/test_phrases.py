@@ -182,3 +182,9 @@ def test_tasks_hand_out_phrases_in_small_parts(monkeypatch):
         assert max(map(len, parts)) <= 8
         # A text of three words has three phrases of one word, two of two and one of three.
         assert sum(int(part["n"].sum()) for part in parts) == 300 * (3 if words == 1 else 6)
+
+
+def test_only_texts_that_phrases_are_read_in_are_shuffled(spark):
+    prints = spark.createDataFrame([(5,), (-7,)], "print long")
+    batch = pd.DataFrame({"doc": [5, 6, -7, 8], "text": list("abcd")})
+    assert [list(part["text"]) for part in C._chosen(C.BitMap(prints))(iter([batch]))] == [["a", "c"]]
