@@ -85,8 +85,10 @@ def build_change_log(lines: DataFrame, history: DataFrame, rules: Rules = DEFAUL
         "current_request_ts", "current_promise_ts", *notes,
     )
     log = creates.unionByName(updates).repartition(KEY)
-    # History rows sharing a history_id are exact copies: one change.
-    return log.dropDuplicates([KEY, "history_id"])
+    # History rows sharing a history_id are exact copies: one change. They are neighbours in the order of the line
+    # windows, which therefore need no sort of their own.
+    copies = Window.partitionBy(KEY, "event_ts", "event_kind", "history_id").orderBy("history_id")
+    return log.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").drop("__copy")
 
 
 def is_legacy(rules: Rules = DEFAULT_RULES) -> Column:
@@ -94,21 +96,23 @@ def is_legacy(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def with_line_windows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add event_seq, latest_flag, original_qty, neighbours and the original request.
+    """Add event_seq, latest_flag, original_qty, neighbours, the original request and the line's grouped reasons.
 
     All expressions share one partitioning and one sort order, so Spark
     evaluates them in a single pass over the log.
     """
     w = line_window()
-    whole = Window.partitionBy(KEY)
     full = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev_or_self = w.rowsBetween(-1, 0)
     self_or_next = w.rowsBetween(0, 1)
     prev_kind = F.lag("event_kind").over(w)
+    reason = norm("reason_code")
+    upd = F.col("event_kind") == UPDATE
+    first_listed = lambda codes: F.first(F.when(upd & reason.isin(*codes), reason), ignorenulls=True).over(full)
     out = log.select(
         "*",
         F.row_number().over(w).alias("event_seq"),
-        F.count("*").over(whole).alias("__n"),
+        F.lead(F.lit(1)).over(w).isNull().alias("__latest"),
         F.first("ordered_qty").over(prev_or_self).alias("original_qty"),
         F.last("request_ts").over(self_or_next).alias("__next_request"),
         F.last("promise_ts").over(self_or_next).alias("__next_promise"),
@@ -117,28 +121,19 @@ def with_line_windows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.when(prev_kind.isNull() | (prev_kind == CREATE), F.col("promise_ts"))
         .otherwise(F.lag("promise_ts").over(w)).alias("__prev_promise"),
         F.nth_value("request_ts", 2).over(full).alias("__second_request"),
-        F.first("request_ts").over(full).alias("__first_request"),
+        first_listed(rules.shortage_reasons).alias("line_shortage_reason"),
+        first_listed(rules.cancelled_shortage_reasons).alias("line_cancelled_shortage_reason"),
+        F.last(F.when(upd & F.col("reason_code").isNotNull(), reason), ignorenulls=True).over(full)
+        .alias("line_last_reason"),
     )
     legacy = is_legacy(rules)
-    out = out.select(
+    only = F.col("__latest") & (F.col("event_seq") == 1)
+    return out.select(
         *[c for c in out.columns if not c.startswith("__")],
-        F.when(F.col("event_seq") == F.col("__n"), "Y").otherwise("N").alias("latest_flag"),
+        F.when(F.col("__latest"), "Y").otherwise("N").alias("latest_flag"),
         F.when(legacy, F.col("__next_request")).otherwise(F.col("__prev_request")).alias("neighbour_request_ts"),
         F.when(legacy, F.col("__next_promise")).otherwise(F.col("__prev_promise")).alias("neighbour_promise_ts"),
-        F.when(F.col("__n") == 1, F.col("__first_request")).otherwise(F.col("__second_request"))
-        .alias("original_request_ts"),
-    )
-    # Per-line values on every event, read in the same partition and order (no new shuffle or sort).
-    reason = norm("reason_code")
-    upd = F.col("event_kind") == UPDATE
-    first_listed = lambda codes: F.first(F.when(upd & reason.isin(*codes), reason), ignorenulls=True).over(full)
-    return out.select(
-        "*",
-        F.last("original_qty").over(full).alias("latest_original_qty"),
-        first_listed(rules.shortage_reasons).alias("line_shortage_reason"),
-        first_listed(rules.cancelled_shortage_reasons).alias("line_cancelled_shortage_reason"),
-        F.last(F.when(upd & F.col("reason_code").isNotNull(), reason), ignorenulls=True).over(full)
-        .alias("line_last_reason"),
+        F.when(only, F.col("request_ts")).otherwise(F.col("__second_request")).alias("original_request_ts"),
     )
 
 

@@ -71,8 +71,8 @@ def _override_customer(rules: Rules):
     return F.coalesce(norm("site_customer_name").startswith(rules.promise_override_customer_prefix), F.lit(False))
 
 
-def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per-line copies of order-wide values, computed without any order-wide window.
+def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RULES, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Per-line copies of order-wide values, computed without any order-wide window; `kept`: columns of the lines that come along.
 
     The earliest final promise of an order depends on the order's first
     reason, which is constant per order, so it is assembled from three
@@ -96,7 +96,7 @@ def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RU
     counted = line_base.filter(F.col("item_code").isNotNull())
     by_order = counted.groupBy("order_number", "line_status").agg(F.count("*").alias("__n_order"))
     by_shipment = counted.groupBy("shipment_id", "line_status").agg(F.count("*").alias("__n_shipment"))
-    keys = line_base.select(KEY, "order_number", "line_status", "shipment_id", "item_code")
+    keys = line_base.select(KEY, "order_number", "line_status", "shipment_id", "item_code", *kept)
     # One order may hold a tenth of all lines, and lines not yet shipped share the missing shipment.
     keyed = spread_lookup(keys, per_order, {"order_number": "order_number"}, {
         "order_first_reason": "order_first_reason", "order_min_promise_ts": "order_min_promise_ts"})
@@ -106,7 +106,7 @@ def order_values(line_base: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RU
                           {"__n_shipment": "__n_shipment"}, null_safe=True)
     has_item = F.col("item_code").isNotNull()
     return keyed.select(
-        KEY, "order_first_reason", "order_min_promise_ts",
+        KEY, *kept, "order_first_reason", "order_min_promise_ts",
         F.when(has_item, F.try_divide(F.lit(1.0), F.col("__n_order"))).alias("line_order_counter"),
         F.when(has_item, F.try_divide(F.lit(1.0), F.col("__n_shipment"))).alias("line_shipment_counter"),
     )
@@ -120,22 +120,22 @@ def ordered_pack_columns() -> dict:
 def line_service_frame(inp: ServiceInputs, log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per line with every line-level service measure."""
     from_log = log.filter(F.col("latest_flag") == "Y").select(
-        KEY, "original_request_ts", "latest_original_qty", F.col("line_shortage_reason").alias("shortage_reason"),
+        KEY, "original_request_ts", F.col("original_qty").alias("latest_original_qty"), F.col("line_shortage_reason").alias("shortage_reason"),
         F.col("line_cancelled_shortage_reason").alias("__cancelled_shortage"),
         F.col("line_last_reason").alias("last_reason"))
+    own = {"__override": _override_customer(rules), "__promise_utc": promise_to_utc("promise_ts", rules)}
+    # The order-wide values need few columns of a line. Only these are materialized for the aggregates
+    # that read them, so whole lines pass the plan once.
+    narrow = S.line_context(inp.lines, inp.sites, rules=rules).withColumns(own).select(
+        KEY, "order_number", "line_status", "shipment_id", "item_code", "request_ts", *own)
+    read_off = tuple(c for c in from_log.columns if c != KEY)
+    ov = order_values(checkpointed(narrow.join(from_log, KEY)), log, rules, read_off)
     corrections = S.merge_arrival_corrections(inp.fixes)
     ctx = S.line_context(inp.lines, inp.sites, inp.plants, inp.products, inp.headers, corrections, rules)
-    base = ctx.join(from_log, KEY).withColumns({
-        "__override": _override_customer(rules),
-        "__promise_utc": promise_to_utc("promise_ts", rules),
+    df = ctx.join(ov, KEY).withColumns(own | {
         "cancelled_shortage_reason": F.when(F.coalesce(S.is_cancelled("line_status", rules), F.lit(False)),
                                             F.col("__cancelled_shortage")),
     })
-    # The line base feeds four order aggregates, the key table and the measures; materializing it
-    # once (lines-sized, not log-sized) keeps the plan from repeating the log under every branch.
-    base = checkpointed(base)
-    ov = order_values(base, log, rules)
-    df = base.join(ov, KEY, "left")
     excused = F.coalesce(norm("order_first_reason").isin(*rules.promise_override_reasons), F.lit(False))
     df = df.withColumns({
         "final_promise_ts": F.when(F.col("__override"), F.when(excused, F.col("request_ts"))

@@ -168,7 +168,7 @@ def pack_equivalent_measures(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     lines = S.line_context(t.order_lines, products=t.products).select(
         KEY, "ordered_qty", "cancelled_qty", "feed_shipped_qty", S.product_pack_factor(R).alias("pack_factor"))
-    return _select(lines.join(_latest(t, original_qty="latest_original_qty"), KEY), S.pack_equivalent_columns(R))
+    return _select(lines.join(_latest(t, original_qty="original_qty"), KEY), S.pack_equivalent_columns(R))
 
 
 def apply_cancellation_rules(spark: SparkSession, folder: str) -> DataFrame:

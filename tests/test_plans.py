@@ -27,6 +27,13 @@ def test_all_windows_of_the_change_log_share_one_sort(spark, sf001):
     assert len(sorts) == 1
 
 
+def test_change_log_drops_copies_and_reads_line_values_in_one_pass_each(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(change_log(t.order_lines, t.order_history))
+    assert "Aggregate" not in plan
+    assert plan.count(" Window [") == 2
+
+
 @pytest.mark.parametrize("query", [order_rules.operational_backlog_by_week, service_rules.reporting_times,
                                    freight.prorate_measures])
 def test_other_plans_have_no_slow_operators(spark, sf001, query):
