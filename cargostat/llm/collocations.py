@@ -240,7 +240,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
             counts = keep_result(counts)
             totals = counts.groupBy("code").agg(F.sum("n").alias("n"))
         known.append(BitMap(counts.where(F.col("n") >= least)))
-    found = docs.select("doc", "code", "text").mapInPandas(_locator(known, longest, bits), LOCATED).groupBy("print").agg(
+    # Every task reports each frequent phrase that it holds, so one task per core reports far fewer rows than one per part of a file.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    found = docs.select("doc", "code", "text").coalesce(cores).mapInPandas(_locator(known, longest, bits), LOCATED).groupBy("print").agg(
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min(F.struct("doc", "at", "length")).alias("r"))
     found = keep_result(found.where(F.col("n") >= least))
     places = found.where("low = high").groupBy("r.doc").agg(F.collect_list(F.struct("r.at", "r.length", "n")).alias("wanted"))

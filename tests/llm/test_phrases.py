@@ -188,3 +188,24 @@ def test_only_texts_that_phrases_are_read_in_are_shuffled(spark):
     prints = spark.createDataFrame([(5,), (-7,)], "print long")
     batch = pd.DataFrame({"doc": [5, 6, -7, 8], "text": list("abcd")})
     assert [list(part["text"]) for part in C._chosen(C.BitMap(prints))(iter([batch]))] == [["a", "c"]]
+
+
+def test_phrases_are_reported_once_per_core_not_per_file(spark, monkeypatch):
+    reported = spark.sparkContext.accumulator(0)
+    locator = C._locator
+
+    def counting(*args):
+        run = locator(*args)
+
+        def counted(batches):
+            for part in run(batches):
+                reported.add(len(part))
+                yield part
+        return counted
+
+    monkeypatch.setattr(C, "_locator", counting)
+    cores = spark.sparkContext.defaultParallelism
+    texts = table(spark, ["a b c"] * 400).repartition(5 * cores)
+    assert {(r.phrase, r.a) for r in collocations(texts).collect()} == {("a b c", 400)}
+    # Three words, two pairs and the whole text.
+    assert 6 <= reported.value <= 6 * cores
